@@ -72,7 +72,8 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) "
             f"USING parquet {clause} LOCATION '{self.path(table)}'"
         )
-        if part:
+        partitioned = any(c.isPartition for c in self.spark.catalog.listColumns(self.name(table)))
+        if part and partitioned:
             try:
                 self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
             except Exception as err:
@@ -165,6 +166,26 @@ class Warehouse:
             wh.overwrite_table("dim_location", dim_location)
         return wh
 
+    @classmethod
+    def attach(cls, spark: SparkSession, root: str, namespace: str,
+               stored: dict[str, str]) -> "Warehouse":
+        """A warehouse that reads some base tables in place, without copying them.
+
+        ``stored`` maps base table names to existing Parquet paths; those
+        tables are registered over their files as they are (read-only use:
+        views, marts and checks). Missing tables are created under ``root``.
+        """
+        wh = cls(spark, root, namespace)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.namespace}")
+        for table, path in stored.items():
+            schema = BASE_TABLES[_ident(table)]
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {wh.name(table)} ({_ddl(schema)}) "
+                f"USING parquet LOCATION '{path}'"
+            )
+        wh.create_tables()
+        return wh
+
     def row_counts(self) -> DataFrame:
         """Rows of each base table, read by name from the namespace."""
         parts = [

@@ -80,14 +80,32 @@ def read_fct(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.fct_trips(read_enriched(spark, data_dir))
 
 
-def _warehouse(spark: SparkSession, data_dir: str, seed_state: bool = True) -> Warehouse:
-    """A fresh warehouse whose stored tables start as the folder's fact_trip and dim_location."""
+def _reading_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse over the folder's fact_trip and dim_location in place, code lists seeded.
+
+    For jobs that only read the base tables (views, marts, checks): nothing
+    is copied, and new tables go to a fresh folder.
+    """
+    root = new_run_folder(spark, "warehouse")
+    ns = f"cabstar_{uuid.uuid4().hex[:10]}"
+    wh = Warehouse.attach(spark, root, ns, {"fact_trip": _path(data_dir, "fact_trip"),
+                                            "dim_location": _path(data_dir, "dim_location")})
+    for table, rows in wh.code_dimension_frames().items():
+        loads.insert_if_absent(wh, table, rows)
+    return wh
+
+
+def _warehouse(spark: SparkSession, data_dir: str, code_lists: bool = True) -> Warehouse:
+    """A fresh warehouse whose stored tables start as the folder's fact_trip and
+    dim_location, with the code dimensions seeded unless ``code_lists`` is False."""
     root = new_run_folder(spark, "warehouse")
     ns = f"cabstar_{uuid.uuid4().hex[:10]}"
-    if not seed_state:
-        return Warehouse(spark, root, ns)
-    return Warehouse.adopt(spark, root, ns, read_fact(spark, data_dir),
-                           read_dim_location(spark, data_dir))
+    wh = Warehouse.adopt(spark, root, ns, read_fact(spark, data_dir),
+                         read_dim_location(spark, data_dir))
+    if code_lists:
+        for table, rows in wh.code_dimension_frames().items():
+            loads.insert_if_absent(wh, table, rows)
+    return wh
 
 
 # ------------------------------------------------------------ scans and shaping
@@ -160,7 +178,7 @@ def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact mart, written to marts.fct_trips and read back."""
-    wh = _warehouse(spark, data_dir)
+    wh = _reading_warehouse(spark, data_dir)
     publish.publish_views(wh, row_counts=False)
     publish.publish_marts(wh)
     return spark.table(f"{publish.MARTS}.fct_trips")
@@ -168,7 +186,7 @@ def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly mart, written to marts.dm_trips_by_hour and read back in order."""
-    wh = _warehouse(spark, data_dir)
+    wh = _reading_warehouse(spark, data_dir)
     publish.publish_views(wh, row_counts=False)
     publish.publish_marts(wh)
     return publish.read_mart(wh, "dm_trips_by_hour")
@@ -176,7 +194,7 @@ def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone mart, written to marts.dm_trips_by_zone and read back in order."""
-    wh = _warehouse(spark, data_dir)
+    wh = _reading_warehouse(spark, data_dir)
     publish.publish_views(wh, row_counts=False)
     publish.publish_marts(wh)
     return publish.read_mart(wh, "dm_trips_by_zone")
@@ -359,8 +377,7 @@ def enforce_constraints(spark, data_dir):
 
 def quality_report(spark, data_dir):
     """The fifty graded checks over a warehouse seeded from the folder's tables."""
-    wh = _warehouse(spark, data_dir)
-    loads.seed_dimensions(wh, read_dim_location(spark, data_dir))
+    wh = _reading_warehouse(spark, data_dir)
     publish.publish_views(wh, row_counts=False)
     return monthly.write_quality_report(wh)
 
@@ -388,13 +405,16 @@ def stored_duplicate_trips(spark, data_dir):
 
 # ------------------------------------------------------------ warehouse jobs
 def create_tables(spark, data_dir):
-    wh = _warehouse(spark, data_dir)
-    wh.create_tables()
+    """Creates the missing base tables next to the stored ones; a second run changes nothing."""
+    root = new_run_folder(spark, "warehouse")
+    ns = f"cabstar_{uuid.uuid4().hex[:10]}"
+    wh = Warehouse.attach(spark, root, ns, {"fact_trip": _path(data_dir, "fact_trip"),
+                                            "dim_location": _path(data_dir, "dim_location")})
     return wh.create_tables()
 
 
 def seed_dimensions(spark, data_dir):
-    wh = _warehouse(spark, data_dir)
+    wh = _warehouse(spark, data_dir, code_lists=False)
     return loads.seed_dimensions(wh, read_lookup(spark, data_dir))
 
 
@@ -417,27 +437,23 @@ def chunked_write(spark, data_dir):
 
 
 def scan_sources(spark, data_dir):
-    wh = _warehouse(spark, data_dir)
-    loads.seed_dimensions(wh, read_dim_location(spark, data_dir))
+    wh = _reading_warehouse(spark, data_dir)
     return Warehouse(spark, wh.root, wh.namespace).row_counts()
 
 
 def publish_views(spark, data_dir):
-    wh = _warehouse(spark, data_dir)
-    loads.seed_dimensions(wh, read_dim_location(spark, data_dir))
+    wh = _reading_warehouse(spark, data_dir)
     return publish.publish_views(wh)
 
 
 def publish_marts(spark, data_dir):
-    wh = _warehouse(spark, data_dir)
-    loads.seed_dimensions(wh, read_dim_location(spark, data_dir))
+    wh = _reading_warehouse(spark, data_dir)
     publish.publish_views(wh, row_counts=False)
     return publish.publish_marts(wh)
 
 
 def refresh_marts(spark, data_dir):
-    wh = _warehouse(spark, data_dir)
-    loads.seed_dimensions(wh, read_dim_location(spark, data_dir))
+    wh = _reading_warehouse(spark, data_dir)
     return publish.refresh_marts(wh)
 
 

@@ -9,7 +9,7 @@ file sink, which is exactly-once by its own commit log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.functions import charge_total, to_money
@@ -112,6 +112,27 @@ def stream_quality_counts(spark: SparkSession, landing: str, output: str,
     return spark.read.parquet(output).orderBy("source_file")
 
 
+def _epoch() -> Column:
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+
+
+def wall_clock_instant(c: str | Column) -> Column:
+    """A wall-clock TIMESTAMP_NTZ as the instant with the same reading in UTC.
+
+    Watermarks need an instant type; reading the wall clock as UTC keeps
+    hours aligned to wall-clock hours whatever the session time zone.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), col))
+
+
+def instant_wall_clock(c: str | Column) -> Column:
+    """Inverse of :func:`wall_clock_instant`."""
+    col = F.col(c) if isinstance(c, str) else c
+    secs = (F.unix_micros(col) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+
+
 def stream_late_rows(spark: SparkSession, landing: str, dims: StarDimensions, output: str,
                      checkpoint: str, lateness: str = "2 hours",
                      max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -120,18 +141,26 @@ def stream_late_rows(spark: SparkSession, landing: str, dims: StarDimensions, ou
     A window is written once the watermark (latest pickup seen minus
     ``lateness``) passes its end, to an append-only Parquet sink. Rows of
     a window that has already closed are dropped rather than reopening it.
+    Windows still open when the landed files run out are written by a
+    later run, once newer files move the watermark past them.
     """
     raw = landed_stream(spark, landing, provenance=False,
                         max_files_per_trigger=max_files_per_trigger)
-    rows = valid_stream_rows(raw, dims).withWatermark("tpep_pickup_datetime", lateness)
-    agg = rows.groupBy(F.window("tpep_pickup_datetime", "1 hour").alias("w")).agg(
+    rows = valid_stream_rows(raw, dims).withColumn(
+        "_event", wall_clock_instant("tpep_pickup_datetime")
+    ).withWatermark("_event", lateness)
+    agg = rows.groupBy(F.window("_event", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("total_viajes")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-             "total_viajes")
+    ).select(F.col("w.start").alias("_start"), F.col("w.end").alias("_end"), "total_viajes")
     query = (
         agg.writeStream.outputMode("append").format("parquet")
         .option("path", output).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.parquet(output).orderBy("window_start")
+    out = spark.read.parquet(output)
+    return out.select(
+        instant_wall_clock("_start").alias("window_start"),
+        instant_wall_clock("_end").alias("window_end"),
+        "total_viajes",
+    ).orderBy("window_start")
