@@ -47,8 +47,21 @@ def enriched_view_sql(staging: str = STAGING, broadcast_zones: bool = True) -> s
     return body.format(staging=staging, zone_hint=hint)
 
 
-def _count(spark, name: str) -> int:
-    return spark.table(name).count()
+def _counts(spark, names: list[tuple[str, ...]], cols: list[str]) -> DataFrame:
+    """Lazily counted rows of each named relation, as rows of ``cols`` plus row_count.
+
+    Each entry of ``names`` is the label columns' values, the last being
+    the relation's catalog name.
+    """
+    parts = []
+    for labels in names:
+        rel = labels[-1]
+        parts.append(spark.table(rel).agg(F.count(F.lit(1)).alias("row_count")).select(
+            *[F.lit(v).alias(c) for v, c in zip(labels[:-1], cols)], "row_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def publish_views(wh: Warehouse, row_counts: bool = True) -> DataFrame:
@@ -72,8 +85,7 @@ def publish_views(wh: Warehouse, row_counts: bool = True) -> DataFrame:
     rows = [(STAGING, v) for v in STAGING_VIEWS] + [(INTERMEDIATE, ENRICHED_VIEW)]
     if not row_counts:
         return spark.createDataFrame(rows, "namespace string, view_name string")
-    out = [(ns, v, _count(spark, f"{ns}.{v}")) for ns, v in rows]
-    return spark.createDataFrame(out, "namespace string, view_name string, row_count bigint")
+    return _counts(spark, [(ns, v, f"{ns}.{v}") for ns, v in rows], ["namespace", "view_name"])
 
 
 def write_mart(wh: Warehouse, df: DataFrame, name: str) -> None:
@@ -83,21 +95,24 @@ def write_mart(wh: Warehouse, df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").option("path", path).saveAsTable(f"{MARTS}.{name}")
 
 
-def publish_marts(wh: Warehouse) -> DataFrame:
+MART_BUILDERS = {"dm_trips_by_hour": trips_by_hour, "dm_trips_by_zone": trips_by_zone}
+
+
+def publish_marts(wh: Warehouse, aggregates: tuple[str, ...] = tuple(MART_BUILDERS)) -> DataFrame:
     """Rebuilds marts.fct_trips, then the hour and zone marts from it.
 
-    Expects the enriched view to be published. Returns table_name and
-    row_count of each mart read back.
+    Expects the enriched view to be published. ``aggregates`` picks which
+    of the aggregate marts to rebuild. Returns table_name and row_count
+    of each rebuilt mart read back.
     """
     spark = wh.spark
     enriched = spark.table(f"{INTERMEDIATE}.{ENRICHED_VIEW}")
     write_mart(wh, fct_trips(enriched).select(*FCT_TRIPS_COLUMNS), "fct_trips")
     fct = spark.table(f"{MARTS}.fct_trips")
-    write_mart(wh, trips_by_hour(fct), "dm_trips_by_hour")
-    write_mart(wh, trips_by_zone(fct), "dm_trips_by_zone")
-    names = [f"{MARTS}.fct_trips", f"{MARTS}.dm_trips_by_hour", f"{MARTS}.dm_trips_by_zone"]
-    return spark.createDataFrame([(n, _count(spark, n)) for n in names],
-                                 "table_name string, row_count bigint")
+    for name in aggregates:
+        write_mart(wh, MART_BUILDERS[name](fct), name)
+    names = [f"{MARTS}.fct_trips"] + [f"{MARTS}.{n}" for n in aggregates]
+    return _counts(spark, [(n, n) for n in names], ["table_name"])
 
 
 def refresh_marts(wh: Warehouse) -> DataFrame:

@@ -66,6 +66,8 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def _register(self, table: str, schema) -> None:
+        if self.spark.catalog.tableExists(self.name(table)):
+            return
         part = PARTITIONED.get(table)
         clause = f"PARTITIONED BY ({part})" if part else ""
         self.spark.sql(
@@ -81,15 +83,20 @@ class Warehouse:
                 if "does not exist" not in str(err) and "PATH_NOT_FOUND" not in str(err):
                     raise
 
+    def ensure_tables(self) -> None:
+        """Creates the namespace and any missing base table; existing rows stay."""
+        if not self.spark.catalog.databaseExists(self.namespace):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}")
+        for table, schema in BASE_TABLES.items():
+            self._register(table, schema)
+
     def create_tables(self) -> DataFrame:
-        """Creates the namespace and any missing base table; existing rows stay.
+        """Creates any missing base table and lists every table's columns.
 
         Returns one row per table and column afterwards: table_name,
         ordinal, column_name, data_type.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}")
-        for table, schema in BASE_TABLES.items():
-            self._register(table, schema)
+        self.ensure_tables()
         return self.describe_tables()
 
     def describe_tables(self) -> DataFrame:
@@ -108,7 +115,8 @@ class Warehouse:
             RAW_TRIP_SCHEMA.fields
             + [T.StructField("reason", T.StringType()), T.StructField("source_month", T.StringType())]
         )
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}")
+        if not self.spark.catalog.databaseExists(self.namespace):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}")
         self._register("quarantine", schema)
 
     # ------------------------------------------------------------ writes
@@ -159,7 +167,7 @@ class Warehouse:
               dim_location: DataFrame | None = None) -> "Warehouse":
         """A warehouse at ``root`` whose stored tables start as the given frames."""
         wh = cls(spark, root, namespace)
-        wh.create_tables()
+        wh.ensure_tables()
         if fact_trip is not None:
             wh.overwrite_table("fact_trip", fact_trip.select(*FACT_TRIP_COLUMNS))
         if dim_location is not None:
@@ -183,7 +191,7 @@ class Warehouse:
                 f"CREATE TABLE IF NOT EXISTS {wh.name(table)} ({_ddl(schema)}) "
                 f"USING parquet LOCATION '{path}'"
             )
-        wh.create_tables()
+        wh.ensure_tables()
         return wh
 
     def row_counts(self) -> DataFrame:

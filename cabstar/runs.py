@@ -91,7 +91,7 @@ def _reading_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     wh = Warehouse.attach(spark, root, ns, {"fact_trip": _path(data_dir, "fact_trip"),
                                             "dim_location": _path(data_dir, "dim_location")})
     for table, rows in wh.code_dimension_frames().items():
-        loads.insert_if_absent(wh, table, rows)
+        wh.append(table, rows)  # the code tables were just created empty
     return wh
 
 
@@ -104,7 +104,7 @@ def _warehouse(spark: SparkSession, data_dir: str, code_lists: bool = True) -> W
                          read_dim_location(spark, data_dir))
     if code_lists:
         for table, rows in wh.code_dimension_frames().items():
-            loads.insert_if_absent(wh, table, rows)
+            wh.append(table, rows)  # the code tables were just created empty
     return wh
 
 
@@ -180,7 +180,7 @@ def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact mart, written to marts.fct_trips and read back."""
     wh = _reading_warehouse(spark, data_dir)
     publish.publish_views(wh, row_counts=False)
-    publish.publish_marts(wh)
+    publish.publish_marts(wh, aggregates=())
     return spark.table(f"{publish.MARTS}.fct_trips")
 
 
@@ -188,7 +188,7 @@ def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly mart, written to marts.dm_trips_by_hour and read back in order."""
     wh = _reading_warehouse(spark, data_dir)
     publish.publish_views(wh, row_counts=False)
-    publish.publish_marts(wh)
+    publish.publish_marts(wh, aggregates=("dm_trips_by_hour",))
     return publish.read_mart(wh, "dm_trips_by_hour")
 
 
@@ -196,7 +196,7 @@ def trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone mart, written to marts.dm_trips_by_zone and read back in order."""
     wh = _reading_warehouse(spark, data_dir)
     publish.publish_views(wh, row_counts=False)
-    publish.publish_marts(wh)
+    publish.publish_marts(wh, aggregates=("dm_trips_by_zone",))
     return publish.read_mart(wh, "dm_trips_by_zone")
 
 
