@@ -166,7 +166,8 @@ def quarantine_reason(zones: DataFrame, raw: DataFrame) -> DataFrame:
 def keyed_facts(rows: DataFrame, month: str | Column, base: int) -> DataFrame:
     """Normalized, typed and keyed fact rows from raw rows carrying provenance."""
     month_col = month if isinstance(month, Column) else F.lit(month)
-    shaped = loadable_trips(rows, keep=[FILE_COL, ROW_COL])
+    carried = [c for c in ("source_month",) if c in rows.columns]
+    shaped = loadable_trips(rows, keep=[FILE_COL, ROW_COL, *carried])
     keyed = with_surrogate_key(shaped, base)
     return keyed.withColumn("source_month", month_col).select(*FACT_TRIP_COLUMNS)
 
