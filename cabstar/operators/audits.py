@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cabstar.functions import file_month
 from cabstar.operators.enrich import valid_trip_rule
-from cabstar.operators.joins import StarDimensions, label_trips
-from cabstar.operators.normalize import known_codes, loadable_trips
+from cabstar.operators.joins import StarDimensions, with_label_flag
+from cabstar.operators.normalize import conform_types, known_codes, normalize_columns
 from cabstar.schemas import FACT_TRIP_COLUMNS, RAW_TRIP_COLUMNS
 
 # Salt buckets used to split one group's key list before the final merge.
@@ -74,22 +74,28 @@ def stored_duplicate_trips(fact: DataFrame) -> DataFrame:
 def month_reconciliation(raw: DataFrame, dims: StarDimensions) -> DataFrame:
     """Per landed file: raw, unknown-code, loadable, valid and dropped rows.
 
-    Valid rows are loadable rows that, labelled through the five inner
-    joins, pass the validity rules. Everything is one pass: the labels are
-    left joins (broadcast) and each count is a ``count_if``.
+    Valid rows are loadable rows that, labelled through the five joins,
+    pass the validity rules. It is one pass over the raw rows: labels are
+    marked with broadcast left joins, every count is a ``count_if`` of one
+    grouped aggregate, and only partial counts are shuffled.
     """
     tagged = raw.withColumn("_known", known_codes())
-    shaped = loadable_trips(tagged.where("_known"), keep=["source_file"])
-    labelled = label_trips(shaped, dims).where(valid_trip_rule())
-    valid = labelled.groupBy("source_file").agg(F.count(F.lit(1)).alias("valid_rows"))
-    counts = tagged.groupBy("source_file").agg(
+    # codes of rows that fail the allow-lists are never joined; blank them
+    # so the typed cast cannot trip over an out-of-range code
+    for c in ("VendorID", "RatecodeID", "payment_type"):
+        tagged = tagged.withColumn(c, F.when(F.col("_known"), F.col(c)))
+    keep = ["source_file", "_known"]
+    shaped = conform_types(normalize_columns(tagged, keep), keep)
+    flagged = with_label_flag(shaped, dims)
+    valid = F.col("_known") & F.col("_labelled") & F.coalesce(valid_trip_rule(), F.lit(False))
+    counts = flagged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(~F.col("_known")).alias("unknown_code_rows"),
+        F.count_if(valid).alias("valid_rows"),
     )
-    out = counts.join(valid, "source_file", "left").fillna(0, ["valid_rows"])
-    return out.select(
+    return counts.select(
         "source_file", "raw_rows", "unknown_code_rows",
         (F.col("raw_rows") - F.col("unknown_code_rows")).alias("loadable_rows"),
-        F.col("valid_rows").cast("long"),
+        "valid_rows",
         (F.col("raw_rows") - F.col("unknown_code_rows") - F.col("valid_rows")).alias("dropped_rows"),
     ).orderBy("source_file")

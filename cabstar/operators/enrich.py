@@ -48,11 +48,12 @@ def positive_total_rule() -> Column:
 
 
 def valid_trip_rule() -> Column:
-    """All three validity rules; a NULL operand fails the trip."""
-    return F.coalesce(
-        positive_distance_rule() & positive_duration_rule() & positive_total_rule(),
-        F.lit(False),
-    )
+    """All three validity rules, as a filter: a NULL operand fails the trip.
+
+    Kept as a plain conjunction so the distance rule reaches the Parquet
+    reader as a pushed filter.
+    """
+    return positive_distance_rule() & positive_duration_rule() & positive_total_rule()
 
 
 def positive_distance(fact: DataFrame) -> DataFrame:

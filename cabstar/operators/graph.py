@@ -22,77 +22,64 @@ def zone_flow_edges(enriched: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 400, check_every: int = 20) -> DataFrame:
+             max_iter: int = 500, check_every: int = 8) -> DataFrame:
     """PageRank of a weighted graph given as (src, dst, w).
 
     Dangling nodes (no outgoing weight) spread their rank evenly over all
-    nodes, so ranks always sum to 1. Each iteration reads the previous
-    ranks once: every node sends ``damping * rank * p`` along its edges, a
-    zero to itself (so nodes without in-links stay), and, if dangling, its
-    rank to a spill slot; one grouped sum collects the messages and a
-    window over the summed node table adds the spread spill. Every
-    ``check_every`` iterations the ranks are checkpointed and compared
-    with the previous checkpoint; iteration stops once the L1 change is
-    below ``tol``. Returns (node, pagerank).
+    nodes. Because that spread and the teleport are both uniform, the
+    ranks are proportional to the solution x of x = (1-d)/N + d * P'x,
+    where P' simply drops the dangling nodes' mass; so an iteration needs
+    no global sum: each node sends ``d * x * p`` along its edges and a
+    zero to itself (so nodes without in-links stay), and one grouped sum
+    collects the messages. The result is normalised to sum to 1 at the
+    end. Every ``check_every`` iterations the vector is checkpointed and
+    compared with the previous checkpoint; iteration stops once the L1
+    change is below ``tol``. Short blocks keep each job's plan small, so
+    planning time stays linear in the number of iterations.
+    Returns (node, pagerank).
     """
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     trans = edges.join(out_w, "src").select(
-        "src", "dst", (F.col("w") / F.col("out_w")).alias("p")
+        F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst"),
+        (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p"),
     ).checkpoint()
     nodes = (
-        edges.select(F.col("src").alias("node"))
-        .union(edges.select(F.col("dst").alias("node")))
+        edges.select(F.col("src").cast("long").alias("node"))
+        .union(edges.select(F.col("dst").cast("long").alias("node")))
         .distinct()
     )
-    nodes = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")),
-                       "node", "left").fillna(True, ["dangling"])
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("pagerank"))
-    teleport = (1.0 - damping) / n
-    # message target that collects dangling rank; no node code can take it
-    spill_slot = F.lit(-(1 << 63)).cast("long")
+    base = (1.0 - damping) / n
 
-    def step(r: DataFrame) -> DataFrame:
-        x = r.join(trans, r["node"] == trans["src"], "left")
+    def step(x: DataFrame) -> DataFrame:
+        joined = x.join(trans, x["node"] == trans["src"], "left")
         msgs = F.array(
-            F.struct(F.col("node").cast("long").alias("t"), F.lit(0.0).alias("v"),
-                     F.col("dangling").alias("d")),
-            F.struct(F.col("dst").cast("long").alias("t"),
-                     (F.lit(damping) * F.col("rank") * F.col("p")).alias("v"),
-                     F.lit(None).cast("boolean").alias("d")),
-            F.struct(spill_slot.alias("t"),
-                     F.when(F.col("dangling"), F.col("rank")).otherwise(0.0).alias("v"),
-                     F.lit(None).cast("boolean").alias("d")),
+            F.struct(F.col("node").alias("t"), F.lit(0.0).alias("v")),
+            F.struct(F.col("dst").alias("t"), (F.col("x") * F.col("p")).alias("v")),
         )
-        sent = x.select(F.explode(msgs).alias("m")).where(F.col("m.t").isNotNull())
-        summed = sent.groupBy(F.col("m.t").alias("node")).agg(
-            F.sum("m.v").alias("c"), F.max("m.d").alias("dangling")
-        )
-        is_slot = F.col("node") == spill_slot
-        spill = F.sum(F.when(is_slot, F.col("c"))).over(Window.partitionBy())
-        spread = F.coalesce(spill, F.lit(0.0)) * F.lit(damping / n)
-        return summed.select(
-            "node", "dangling", (F.lit(teleport) + F.col("c") + spread).alias("rank"),
-            is_slot.alias("_slot"),
-        ).where(~F.col("_slot")).drop("_slot")
+        sent = joined.select(F.explode(msgs).alias("m")).where(F.col("m.t").isNotNull())
+        return sent.groupBy(F.col("m.t").alias("node")).agg(
+            (F.lit(base) + F.sum("m.v")).alias("x"))
 
-    ranks = nodes.select(F.col("node").cast("long").alias("node"), "dangling",
-                         F.lit(1.0 / n).alias("rank")).checkpoint()
+    x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
     done = 0
     while done < max_iter:
-        nxt = ranks
+        nxt = x
         for _ in range(check_every):
             nxt = step(nxt)
+        nxt = nxt.cache()
         nxt = nxt.checkpoint()
         done += check_every
-        delta = nxt.alias("a").join(ranks.alias("b"), "node").agg(
-            F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))
+        delta = nxt.alias("a").join(x.alias("b"), "node").agg(
+            F.sum(F.abs(F.col("a.x") - F.col("b.x")))
         ).first()[0]
-        ranks = nxt
+        x = nxt
         if delta is not None and delta < tol:
             break
-    return ranks.select("node", F.col("rank").alias("pagerank"))
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("pagerank"))
 
 
 def zone_pagerank(enriched: DataFrame, **kwargs) -> DataFrame:

@@ -87,3 +87,34 @@ def label_trips(trips: DataFrame, dims: StarDimensions) -> DataFrame:
         .join(dims.zone_role("do"), "do_location_id")
         .join(F.broadcast(pay), "payment_type")
     )
+
+
+def with_label_flag(trips: DataFrame, dims: StarDimensions, flag: str = "_labelled") -> DataFrame:
+    """Adds ``flag``: True when all five codes of the trip have a label.
+
+    The same broadcast joins as :func:`label_trips`, but left joins that only
+    mark a match, so every trip is kept and can be counted in the same pass.
+    """
+    keys = [
+        ("vendor_id", dims.vendors.select(F.col("vendor_id").alias("_k"))),
+        ("ratecode_id", dims.ratecodes.select(F.col("ratecode_id").alias("_k"))),
+        ("payment_type", dims.payments.select(F.col("payment_type_id").alias("_k"))),
+    ]
+    out = trips
+    hits = []
+    for i, (col, k) in enumerate(keys):
+        side = F.broadcast(k.distinct().select(F.col("_k").alias(f"_k{i}"),
+                                               F.lit(True).alias(f"_h{i}")))
+        out = out.join(side, out[col] == side[f"_k{i}"], "left").drop(f"_k{i}")
+        hits.append(f"_h{i}")
+    for j, prefix in enumerate(("pu", "do"), start=len(keys)):
+        zone_keys = dims.zones.select(F.col("location_id").alias(f"_k{j}")).distinct()
+        side = zone_keys.select(f"_k{j}", F.lit(True).alias(f"_h{j}"))
+        if dims.zones_small():
+            side = F.broadcast(side)
+        out = out.join(side, out[f"{prefix}_location_id"] == side[f"_k{j}"], "left").drop(f"_k{j}")
+        hits.append(f"_h{j}")
+    labelled = F.lit(True)
+    for h in hits:
+        labelled = labelled & F.col(h).isNotNull()
+    return out.withColumn(flag, labelled).drop(*hits)

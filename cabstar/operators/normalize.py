@@ -21,20 +21,25 @@ ROW_BITS = 40
 MAX_FILES = 1 << 23
 
 
-def known_codes(vendor: str = "VendorID", ratecode: str = "RatecodeID",
-                payment: str = "payment_type") -> Column:
-    """True when all three codes are in their allow-lists; NULL counts as unknown."""
-    cond = (
+def known_codes_filter(vendor: str = "VendorID", ratecode: str = "RatecodeID",
+                       payment: str = "payment_type") -> Column:
+    """The allow-lists as a filter (NULL filters the row out); pushed to the scan."""
+    return (
         F.col(vendor).isin(KNOWN_VENDOR_IDS)
         & F.col(ratecode).isin(KNOWN_RATECODE_IDS)
         & F.col(payment).isin(KNOWN_PAYMENT_TYPES)
     )
-    return F.coalesce(cond, F.lit(False))
+
+
+def known_codes(vendor: str = "VendorID", ratecode: str = "RatecodeID",
+                payment: str = "payment_type") -> Column:
+    """True when all three codes are in their allow-lists, False otherwise (NULL included)."""
+    return F.coalesce(known_codes_filter(vendor, ratecode, payment), F.lit(False))
 
 
 def filter_known_codes(raw: DataFrame) -> DataFrame:
     """Raw rows whose vendor, rate code and payment type are all known codes."""
-    return raw.where(known_codes())
+    return raw.where(known_codes_filter())
 
 
 def normalize_columns(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -37,19 +37,29 @@ KNOWN_RATECODE_IDS = sorted(RATECODES)
 KNOWN_PAYMENT_TYPES = sorted(PAYMENT_TYPES)
 
 
+def _literal_table(spark: SparkSession, codes: dict[int, str], schema) -> DataFrame:
+    """A code list as an inline VALUES table (a local relation, no job to build it)."""
+    key, label = schema.fieldNames()
+    rows = ", ".join(f"({int(k)}, '{v.replace(chr(39), chr(39) * 2)}')"
+                     for k, v in sorted(codes.items()))
+    return spark.sql(
+        f"SELECT CAST(k AS INT) AS {key}, CAST(v AS STRING) AS {label} FROM VALUES {rows} AS t(k, v)"
+    )
+
+
 def dim_vendor(spark: SparkSession) -> DataFrame:
     """The vendor dimension (3 rows) as a literal DataFrame."""
-    return spark.createDataFrame(sorted(VENDORS.items()), DIM_VENDOR_SCHEMA)
+    return _literal_table(spark, VENDORS, DIM_VENDOR_SCHEMA)
 
 
 def dim_ratecode(spark: SparkSession) -> DataFrame:
     """The rate-code dimension (7 rows) as a literal DataFrame."""
-    return spark.createDataFrame(sorted(RATECODES.items()), DIM_RATECODE_SCHEMA)
+    return _literal_table(spark, RATECODES, DIM_RATECODE_SCHEMA)
 
 
 def dim_payment_type(spark: SparkSession) -> DataFrame:
     """The payment-type dimension (7 rows) as a literal DataFrame."""
-    return spark.createDataFrame(sorted(PAYMENT_TYPES.items()), DIM_PAYMENT_TYPE_SCHEMA)
+    return _literal_table(spark, PAYMENT_TYPES, DIM_PAYMENT_TYPE_SCHEMA)
 
 
 def code_dimensions(spark: SparkSession) -> dict[str, DataFrame]:
