@@ -72,11 +72,15 @@ def seed_dimensions(wh: Warehouse, zones: DataFrame) -> DataFrame:
     wh.ensure_tables()
     sources = dict(code_dimensions(wh.spark))
     sources["dim_location"] = zones
+    counts = None
+    for table in sources:
+        c = wh.table(table).agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("t"), "n")
+        counts = c if counts is None else counts.unionByName(c)
+    before = {r.t: r.n for r in counts.collect()}
     rows = []
     for table, candidates in sources.items():
-        before = wh.table(table).count()
         inserted = insert_if_absent(wh, table, candidates)
-        rows.append((table, before, inserted, before + inserted))
+        rows.append((table, before[table], inserted, before[table] + inserted))
     return wh.spark.createDataFrame(
         rows, "dimension string, rows_before bigint, rows_inserted bigint, rows_after bigint"
     )
