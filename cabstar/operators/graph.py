@@ -69,8 +69,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         nxt = x
         for _ in range(check_every):
             nxt = step(nxt)
-        nxt = nxt.cache()
-        nxt = nxt.checkpoint()
+        cached = nxt.cache()
+        nxt = cached.checkpoint()
+        cached.unpersist()
         done += check_every
         delta = nxt.alias("a").join(x.alias("b"), "node").agg(
             F.sum(F.abs(F.col("a.x") - F.col("b.x")))

@@ -9,7 +9,7 @@ broadcast joins against the (small, size-checked) zone keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.operators.joins import broadcast_if_small
@@ -52,16 +52,15 @@ def new_keys_only(candidates: DataFrame, stored: DataFrame, key: str) -> DataFra
 def insert_if_absent(wh: Warehouse, table: str, candidates: DataFrame) -> int:
     """Appends candidate rows whose key the stored table lacks; returns how many.
 
-    The rows are counted by an observation on the write itself, so the
-    new keys are computed once.
+    Nothing is written when no key is new, so a rerun leaves no empty files.
     """
     key = wh.key_of(table)
-    seen = Observation(f"insert_{table}")
-    new = new_keys_only(candidates, wh.table(table), key).observe(
-        seen, F.count(F.lit(1)).alias("rows"))
-    wh.append(table, new)
-    wh.spark.catalog.refreshTable(wh.name(table))
-    return int(seen.get["rows"])
+    new = new_keys_only(candidates, wh.table(table), key)
+    n = new.count()
+    if n:
+        wh.append(table, new)
+        wh.spark.catalog.refreshTable(wh.name(table))
+    return n
 
 
 def seed_dimensions(wh: Warehouse, zones: DataFrame) -> DataFrame:
