@@ -176,15 +176,22 @@ class Warehouse:
 
     @classmethod
     def attach(cls, spark: SparkSession, root: str, namespace: str,
-               stored: dict[str, str]) -> "Warehouse":
+               stored: dict[str, str], code_views: bool = False) -> "Warehouse":
         """A warehouse that reads some base tables in place, without copying them.
 
         ``stored`` maps base table names to existing Parquet paths; those
         tables are registered over their files as they are (read-only use:
-        views, marts and checks). Missing tables are created under ``root``.
+        views, marts and checks). With ``code_views`` the code dimensions are
+        catalog views over the fixed code lists, so nothing is written for
+        them. Missing tables are created under ``root``.
         """
+        from cabstar.sources.code_lists import CODE_LISTS, code_list_sql
+
         wh = cls(spark, root, namespace)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.namespace}")
+        if code_views:
+            for table, (codes, schema) in CODE_LISTS.items():
+                spark.sql(f"CREATE OR REPLACE VIEW {wh.name(table)} AS {code_list_sql(codes, schema)}")
         for table, path in stored.items():
             schema = BASE_TABLES[_ident(table)]
             spark.sql(

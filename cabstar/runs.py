@@ -81,18 +81,16 @@ def read_fct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reading_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse over the folder's fact_trip and dim_location in place, code lists seeded.
+    """A warehouse over the folder's fact_trip and dim_location in place, code lists as views.
 
     For jobs that only read the base tables (views, marts, checks): nothing
     is copied, and new tables go to a fresh folder.
     """
     root = new_run_folder(spark, "warehouse")
     ns = f"cabstar_{uuid.uuid4().hex[:10]}"
-    wh = Warehouse.attach(spark, root, ns, {"fact_trip": _path(data_dir, "fact_trip"),
-                                            "dim_location": _path(data_dir, "dim_location")})
-    for table, rows in wh.code_dimension_frames().items():
-        wh.append(table, rows)  # the code tables were just created empty
-    return wh
+    return Warehouse.attach(spark, root, ns, {"fact_trip": _path(data_dir, "fact_trip"),
+                                              "dim_location": _path(data_dir, "dim_location")},
+                            code_views=True)
 
 
 def _warehouse(spark: SparkSession, data_dir: str, code_lists: bool = True) -> Warehouse:

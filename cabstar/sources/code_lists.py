@@ -37,14 +37,24 @@ KNOWN_RATECODE_IDS = sorted(RATECODES)
 KNOWN_PAYMENT_TYPES = sorted(PAYMENT_TYPES)
 
 
-def _literal_table(spark: SparkSession, codes: dict[int, str], schema) -> DataFrame:
-    """A code list as an inline VALUES table (a local relation, no job to build it)."""
+def code_list_sql(codes: dict[int, str], schema) -> str:
+    """A SELECT over an inline VALUES list of the codes and their labels."""
     key, label = schema.fieldNames()
     rows = ", ".join(f"({int(k)}, '{v.replace(chr(39), chr(39) * 2)}')"
                      for k, v in sorted(codes.items()))
-    return spark.sql(
-        f"SELECT CAST(k AS INT) AS {key}, CAST(v AS STRING) AS {label} FROM VALUES {rows} AS t(k, v)"
-    )
+    return f"SELECT CAST(k AS INT) AS {key}, CAST(v AS STRING) AS {label} FROM VALUES {rows} AS t(k, v)"
+
+
+def _literal_table(spark: SparkSession, codes: dict[int, str], schema) -> DataFrame:
+    """A code list as an inline VALUES table (a local relation, no job to build it)."""
+    return spark.sql(code_list_sql(codes, schema))
+
+
+CODE_LISTS = {
+    "dim_vendor": (VENDORS, DIM_VENDOR_SCHEMA),
+    "dim_ratecode": (RATECODES, DIM_RATECODE_SCHEMA),
+    "dim_payment_type": (PAYMENT_TYPES, DIM_PAYMENT_TYPE_SCHEMA),
+}
 
 
 def dim_vendor(spark: SparkSession) -> DataFrame:
