@@ -173,8 +173,11 @@ class CheckSpec:
     parent_key: str | None = None
 
 
-def _fail_rows(spec: CheckSpec) -> Column:
+def _row_check(spec: CheckSpec, warn_rules: Mapping[str, Column]) -> Column:
+    """The failure count of a row-level check as an aggregate expression."""
     c = F.col(spec.column_name)
+    if spec.check_name in warn_rules:
+        return F.count_if(warn_rules[spec.check_name])
     if spec.check_name == "not_null":
         return F.count_if(c.isNull())
     if spec.check_name == "accepted_values":
@@ -182,65 +185,77 @@ def _fail_rows(spec: CheckSpec) -> Column:
     raise ValueError(spec.check_name)
 
 
+def _stack(counts: DataFrame, labelled: list[tuple[CheckSpec, str]]) -> DataFrame:
+    rows = F.array(*[
+        F.struct(F.lit(s.relation).alias("relation"), F.lit(s.check_name).alias("check_name"),
+                 F.lit(s.column_name).alias("column_name"), F.lit(s.severity).alias("severity"),
+                 F.col(col).cast("long").alias("failures"))
+        for s, col in labelled
+    ])
+    return counts.select(F.inline(rows))
+
+
 def evaluate_checks(relations: Mapping[str, DataFrame], specs: list[CheckSpec],
-                    warn_rules: Mapping[str, Column] | None = None) -> DataFrame:
+                    warn_rules: Mapping[str, Column] | None = None,
+                    same_rows: Mapping[str, str] | None = None) -> DataFrame:
     """Evaluates declared checks and returns one graded row per check.
 
-    Per relation, not_null and accepted_values share one aggregate pass;
-    each unique check is one grouped count; relationships are counted in
-    one pass per child relation with a left join per reference.
+    ``same_rows`` names relations that show another relation's rows
+    unchanged (pass-through views); their checks are computed over that
+    relation's data, so a check declared on both layers costs one pass.
+    Per underlying relation, every row-level check (not_null,
+    accepted_values, warnings, relationships) is one aggregate pass, with
+    each reference marked by a broadcast left join first; each unique
+    check is one grouped count.
     """
     warn_rules = warn_rules or {}
-    rows: list[DataFrame] = []
-    schema_cols = ["relation", "check_name", "column_name", "severity", "failures"]
-    by_rel: dict[str, list[CheckSpec]] = {}
+    same_rows = same_rows or {}
+
+    def source(rel: str) -> str:
+        return same_rows.get(rel, rel)
+
+    by_src: dict[str, list[CheckSpec]] = {}
     for s in specs:
-        by_rel.setdefault(s.relation, []).append(s)
-    for rel, rel_specs in by_rel.items():
-        df = relations[rel]
-        simple = [s for s in rel_specs if s.check_name in ("not_null", "accepted_values")]
-        simple += [s for s in rel_specs if s.check_name in warn_rules]
-        if simple:
-            aggs = []
-            for i, s in enumerate(simple):
-                expr = (F.count_if(warn_rules[s.check_name]) if s.check_name in warn_rules
-                        else _fail_rows(s))
-                aggs.append(expr.cast("long").alias(f"c{i}"))
-            counts = df.agg(*aggs)
-            stacked = F.array(*[
-                F.struct(F.lit(s.relation).alias("relation"), F.lit(s.check_name).alias("check_name"),
-                         F.lit(s.column_name).alias("column_name"), F.lit(s.severity).alias("severity"),
-                         F.col(f"c{i}").alias("failures"))
-                for i, s in enumerate(simple)
-            ])
-            rows.append(counts.select(F.inline(stacked)))
-        for s in rel_specs:
+        by_src.setdefault(source(s.relation), []).append(s)
+    parts: list[DataFrame] = []
+    for src, src_specs in by_src.items():
+        df = relations[src]
+        names: dict[tuple, str] = {}
+        exprs: dict[str, Column] = {}
+        labelled: list[tuple[CheckSpec, str]] = []
+        joined = df
+        refs: dict[tuple, str] = {}
+        for s in src_specs:
             if s.check_name == "unique":
-                n = check_unique(df.select(s.column_name), s.column_name).agg(
-                    F.count(F.lit(1)).alias("failures"))
-                rows.append(n.select(F.lit(s.relation).alias("relation"), F.lit("unique").alias("check_name"),
-                                     F.lit(s.column_name).alias("column_name"),
-                                     F.lit(s.severity).alias("severity"), "failures"))
-        refs = [s for s in rel_specs if s.check_name == "relationships"]
-        if refs:
-            joined = df.select(*{s.column_name for s in refs})
-            aggs = []
-            for i, s in enumerate(refs):
-                keys = relations[s.parent].select(F.col(s.parent_key).alias(f"_pk{i}")).distinct()
-                keys = broadcast_if_small(keys)
-                joined = joined.join(keys, joined[s.column_name] == keys[f"_pk{i}"], "left")
-                aggs.append(F.count_if(F.col(s.column_name).isNotNull() & F.col(f"_pk{i}").isNull())
-                            .cast("long").alias(f"r{i}"))
-            counts = joined.agg(*aggs)
-            stacked = F.array(*[
-                F.struct(F.lit(s.relation).alias("relation"), F.lit(s.check_name).alias("check_name"),
-                         F.lit(s.column_name).alias("column_name"), F.lit(s.severity).alias("severity"),
-                         F.col(f"r{i}").alias("failures"))
-                for i, s in enumerate(refs)
-            ])
-            rows.append(counts.select(F.inline(stacked)))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    out = out.select(*schema_cols).withColumn("failures", F.col("failures").cast("long"))
+                continue
+            if s.check_name == "relationships":
+                ref = (s.column_name, source(s.parent), s.parent_key)
+                if ref not in refs:
+                    i = len(refs)
+                    keys = relations[ref[1]].select(F.col(ref[2]).alias(f"_pk{i}")).distinct()
+                    joined = joined.join(broadcast_if_small(keys),
+                                         joined[s.column_name] == F.col(f"_pk{i}"), "left")
+                    refs[ref] = f"_pk{i}"
+                key = ("relationships",) + ref
+                expr = F.count_if(F.col(s.column_name).isNotNull() & F.col(refs[ref]).isNull())
+            else:
+                key = (s.check_name, s.column_name, s.values)
+                expr = _row_check(s, warn_rules)
+            if key not in names:
+                names[key] = f"c{len(names)}"
+                exprs[names[key]] = expr
+            labelled.append((s, names[key]))
+        if labelled:
+            aggs = [e.alias(name) for name, e in exprs.items()]
+            parts.append(_stack(joined.agg(*aggs), labelled))
+        uniques: dict[str, list[CheckSpec]] = {}
+        for s in src_specs:
+            if s.check_name == "unique":
+                uniques.setdefault(s.column_name, []).append(s)
+        for col, col_specs in uniques.items():
+            n = check_unique(df.select(col), col).agg(F.count(F.lit(1)).alias("u"))
+            parts.append(_stack(n, [(s, "u") for s in col_specs]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out.withColumn("status", status_of(F.col("failures"), F.col("severity")))

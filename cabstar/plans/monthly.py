@@ -32,7 +32,9 @@ def report_relations(wh: Warehouse) -> dict[str, DataFrame]:
 
 def write_quality_report(wh: Warehouse) -> DataFrame:
     """Grades the fifty checks and stores the report as ``<namespace>.quality_report``."""
-    report = quality_report(report_relations(wh))
+    # the staging views pass their base tables' rows through unchanged
+    same = {view: table for view, (table, _) in STAGING_VIEWS.items()}
+    report = quality_report(report_relations(wh), same)
     report.write.mode("overwrite").option("path", wh.path("quality_report")).saveAsTable(
         wh.name("quality_report")
     )

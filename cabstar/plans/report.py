@@ -76,13 +76,16 @@ def warn_rules() -> dict:
     }
 
 
-def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
+def quality_report(relations: dict[str, DataFrame],
+                   same_rows: dict[str, str] | None = None) -> DataFrame:
     """Evaluates the fifty checks over base tables and staging relations.
 
     ``relations`` maps each base table name and each 'stg_' name to a
-    DataFrame. Returns relation, check_name, column_name, severity,
+    DataFrame. ``same_rows`` may map a 'stg_' name to its base table when
+    the view passes the table's rows through unchanged, so both layers
+    share one pass. Returns relation, check_name, column_name, severity,
     failures and status, one row per check.
     """
-    return evaluate_checks(relations, declared_checks(), warn_rules()).orderBy(
+    return evaluate_checks(relations, declared_checks(), warn_rules(), same_rows).orderBy(
         "relation", "check_name", "column_name"
     )
