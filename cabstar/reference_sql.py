@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 # Package that holds each query's reference SQL file.
-LOCATIONS = ("cabstar.operators", "cabstar.plans")
+LOCATIONS = ("cabstar.operators", "cabstar.plans", "cabstar.streaming")
 
 
 def reference_sql(name: str) -> str | None:
