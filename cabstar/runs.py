@@ -62,18 +62,18 @@ def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.scan_zones(spark, _path(data_dir, "zone_lookup"))
 
 
-def stored_dims(spark: SparkSession, data_dir: str) -> StarDimensions:
+def _stored_dims(spark: SparkSession, data_dir: str) -> StarDimensions:
     return StarDimensions.of(spark, read_dim_location(spark, data_dir))
 
 
-def seeded_dims(spark: SparkSession, data_dir: str) -> StarDimensions:
+def _seeded_dims(spark: SparkSession, data_dir: str) -> StarDimensions:
     """Code lists and the stored zones plus the lookup's codes they lack."""
     zones = loads.zone_parent(read_dim_location(spark, data_dir), read_lookup(spark, data_dir))
     return StarDimensions.of(spark, zones)
 
 
 def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.enriched_trips(read_fact(spark, data_dir), stored_dims(spark, data_dir))
+    return enrich.enriched_trips(read_fact(spark, data_dir), _stored_dims(spark, data_dir))
 
 
 def read_fct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def page_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ star schema
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.star_join(read_fact(spark, data_dir), stored_dims(spark, data_dir))
+    return enrich.star_join(read_fact(spark, data_dir), _stored_dims(spark, data_dir))
 
 
 def positive_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,7 +320,7 @@ def tip_prediction(spark, data_dir):
 def hourly_demand_forecast(spark, data_dir):
     fact = read_fact(spark, data_dir)
     return models.hourly_demand_forecast(
-        enrich.enriched_trips(fact, stored_dims(spark, data_dir)), fact.select("source_month")
+        enrich.enriched_trips(fact, _stored_dims(spark, data_dir)), fact.select("source_month")
     )
 
 
@@ -382,7 +382,7 @@ def quality_report(spark, data_dir):
 
 # ------------------------------------------------------------ audits
 def month_reconciliation(spark, data_dir):
-    return audits.month_reconciliation(read_raw(spark, data_dir), seeded_dims(spark, data_dir))
+    return audits.month_reconciliation(read_raw(spark, data_dir), _seeded_dims(spark, data_dir))
 
 
 def duplicate_trip_rows(spark, data_dir):
@@ -501,13 +501,13 @@ def monthly_refresh(spark, data_dir):
 
 def stream_hourly_trips(spark, data_dir):
     out, ck = _stream_dirs(spark)
-    return streams.stream_hourly_trips(spark, _landing(data_dir), seeded_dims(spark, data_dir),
+    return streams.stream_hourly_trips(spark, _landing(data_dir), _seeded_dims(spark, data_dir),
                                        out, ck)
 
 
 def stream_zone_revenue(spark, data_dir):
     out, ck = _stream_dirs(spark)
-    return streams.stream_zone_revenue(spark, _landing(data_dir), seeded_dims(spark, data_dir),
+    return streams.stream_zone_revenue(spark, _landing(data_dir), _seeded_dims(spark, data_dir),
                                        out, ck)
 
 
@@ -518,7 +518,7 @@ def stream_quality_counts(spark, data_dir):
 
 def stream_late_rows(spark, data_dir):
     out, ck = _stream_dirs(spark)
-    return streams.stream_late_rows(spark, _landing(data_dir), seeded_dims(spark, data_dir),
+    return streams.stream_late_rows(spark, _landing(data_dir), _seeded_dims(spark, data_dir),
                                     out, ck)
 
 
