@@ -19,6 +19,8 @@ from cabstar.sources.files import FILE_COL, ROW_COL
 ROW_BITS = 40
 # Most landed files one key assignment can number (2**23).
 MAX_FILES = 1 << 23
+# Longest file list that is broadcast to the tasks (paths of ~100 bytes).
+FILE_LIST_BROADCAST = 200_000
 
 
 def known_codes_filter(vendor: str = "VendorID", ratecode: str = "RatecodeID",
@@ -97,6 +99,6 @@ def with_surrogate_key(rows: DataFrame, base: int | Column = 0,
         ),
     )
     base_col = base if isinstance(base, Column) else F.lit(base).cast("long")
-    keyed = rows.join(broadcast_if_small(files, MAX_FILES), FILE_COL)
+    keyed = rows.join(broadcast_if_small(files, FILE_LIST_BROADCAST), FILE_COL)
     key = base_col + F.shiftleft(F.col("_file_no"), ROW_BITS) + F.col(ROW_COL)
     return keyed.withColumn(name, key.cast("long")).drop(FILE_COL, ROW_COL, "_file_no")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.operators.joins import broadcast_if_small
+from cabstar.operators.joins import broadcast_if_small, fits_broadcast
 from cabstar.operators.normalize import known_codes, loadable_trips, with_surrogate_key
 from cabstar.plans.warehouse import QUARANTINE_COLUMNS, Warehouse, check_month
 from cabstar.schemas import FACT_TRIP_COLUMNS, RAW_TRIP_COLUMNS, TRIP_COLUMNS
@@ -91,17 +91,18 @@ def zone_parent(stored: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------ validation
-def _zone_known(rows: DataFrame, zone_keys: DataFrame, col: str, flag: str) -> DataFrame:
-    keys = zone_keys.select(F.col("location_id").alias(f"_{flag}_key")).distinct()
-    keys = keys.withColumn(flag, F.lit(True))
-    joined = rows.join(broadcast_if_small(keys), rows[col] == keys[f"_{flag}_key"], "left")
-    return joined.drop(f"_{flag}_key")
-
-
 def with_zone_flags(rows: DataFrame, zones: DataFrame, pu: str, do: str) -> DataFrame:
-    """Adds ``_pu_ok`` and ``_do_ok``: the zone code is NULL or has a zone row."""
-    out = _zone_known(rows, zones, pu, "_pu_hit")
-    out = _zone_known(out, zones, do, "_do_hit")
+    """Adds ``_pu_ok`` and ``_do_ok``: the zone code is NULL or has a zone row.
+
+    The zone keys are size-checked once and broadcast to both joins.
+    """
+    keys = zones.select(F.col("location_id").alias("_zk")).where(F.col("_zk").isNotNull()).distinct()
+    small = fits_broadcast(keys)
+    out = rows
+    for col, flag in ((pu, "_pu_hit"), (do, "_do_hit")):
+        side = keys.select(F.col("_zk").alias(f"{flag}_key"), F.lit(True).alias(flag))
+        side = F.broadcast(side) if small else side
+        out = out.join(side, out[col] == side[f"{flag}_key"], "left").drop(f"{flag}_key")
     return (
         out.withColumn("_pu_ok", F.col(pu).isNull() | F.col("_pu_hit").isNotNull())
         .withColumn("_do_ok", F.col(do).isNull() | F.col("_do_hit").isNotNull())
