@@ -7,22 +7,63 @@ from pyspark.sql import functions as F
 
 from cabstar.functions import file_month
 from cabstar.operators.enrich import valid_trip_rule
-from cabstar.operators.joins import StarDimensions, with_label_flag
+from cabstar.operators.joins import StarDimensions, fits_broadcast, with_label_flag
 from cabstar.operators.normalize import conform_types, known_codes, normalize_columns
 from cabstar.schemas import FACT_TRIP_COLUMNS, RAW_TRIP_COLUMNS
 
 # Salt buckets used to split one group's key list before the final merge.
 KEY_LIST_SALTS = 64
+# Largest number of repeated row hashes broadcast to narrow a duplicate search.
+REPEATED_HASH_BROADCAST = 2_000_000
+
+
+def _hash_key(df: DataFrame, cols: list[str]):
+    """A 64-bit hash of the columns that agrees wherever grouping sees equal rows.
+
+    Doubles are normalised first (every NaN alike, -0.0 as 0.0), as Spark
+    does for grouping keys.
+    """
+    types = dict(df.dtypes)
+    parts = []
+    for c in cols:
+        col = F.col(c)
+        if types[c] in ("double", "float"):
+            col = F.when(F.isnan(col), F.lit(float("nan"))).otherwise(col + F.lit(0.0))
+        parts.append(col)
+    return F.xxhash64(*parts)
+
+
+def rows_that_may_repeat(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The rows of ``df`` whose ``cols`` might occur more than once.
+
+    A first pass counts a 64-bit hash of ``cols`` per row (16 bytes per row
+    cross the shuffle instead of whole rows). When the repeated hashes fit
+    the broadcast bound, only rows with such a hash are kept, with a
+    broadcast semi-join; otherwise every row is kept. Equal rows always
+    share a hash, so no repeated row is lost; hash collisions only add
+    candidates, which the exact grouping afterwards discards.
+    """
+    key = _hash_key(df, cols)
+    repeated = (
+        df.select(key.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1).select("_h")
+    )
+    if not fits_broadcast(repeated, REPEATED_HASH_BROADCAST):
+        return df
+    keyed = df.withColumn("_h", key)
+    return keyed.join(F.broadcast(repeated), "_h", "left_semi").drop("_h")
 
 
 def duplicate_trip_rows(raw: DataFrame) -> DataFrame:
     """Distinct raw rows present two or more times, with their number of copies.
 
     Grouping treats NULLs as equal; NaN equals NaN because Spark normalizes
-    NaN in grouping keys. The count is partially aggregated per task.
+    NaN in grouping keys. The rows are first narrowed to those whose hash
+    repeats (:func:`rows_that_may_repeat`), and the exact count is
+    partially aggregated per task.
     """
     return (
-        raw.groupBy(*RAW_TRIP_COLUMNS)
+        rows_that_may_repeat(raw, RAW_TRIP_COLUMNS).groupBy(*RAW_TRIP_COLUMNS)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
@@ -58,6 +99,7 @@ def stored_duplicate_trips(fact: DataFrame) -> DataFrame:
     share of all rows is collected by many tasks rather than one.
     """
     cols = [c for c in FACT_TRIP_COLUMNS if c != "trip_id"]
+    fact = rows_that_may_repeat(fact, cols)
     salt = F.pmod(F.xxhash64("trip_id"), F.lit(KEY_LIST_SALTS))
     partial = fact.groupBy(*cols, salt.alias("_salt")).agg(
         F.count(F.lit(1)).alias("_n"), F.collect_list("trip_id").alias("_ids")

@@ -95,3 +95,16 @@ def test_anomaly_shares_add_up(spark):
         per_rule[r.rule] = per_rule.get(r.rule, 0) + r.share
     assert all(abs(v - 1.0) < 1e-12 for v in per_rule.values())
     assert {r.rule for r in rows} == {"negative_distance", "total_sum"}
+
+
+def test_duplicate_search_keeps_rows_equal_under_grouping(spark):
+    from cabstar.operators.audits import rows_that_may_repeat
+
+    nan = float("nan")
+    rows = [(1, nan, 0.0), (1, nan, -0.0), (2, 1.0, None), (2, 1.0, None), (3, 2.0, 1.0)]
+    df = spark.createDataFrame(rows, "a int, b double, c double")
+    kept = rows_that_may_repeat(df, ["a", "b", "c"])
+    exact = df.groupBy("a", "b", "c").count().where("count > 1")
+    narrowed = kept.groupBy("a", "b", "c").count().where("count > 1")
+    assert sorted(r.a for r in narrowed.collect()) == sorted(r.a for r in exact.collect()) == [1, 2]
+    assert kept.count() == 4
