@@ -29,7 +29,6 @@ from cabstar.plans.warehouse import Warehouse
 from cabstar.plans.workspace import new_run_folder
 from cabstar.schemas import DIM_LOCATION_SCHEMA, FACT_TRIP_SCHEMA, RAW_TRIP_COLUMNS
 from cabstar.sources import files
-from cabstar.sources.files import FILE_COL, ROW_COL
 from cabstar.streaming import aggregates as streams
 from cabstar.streaming.incremental import incremental_hourly_mart
 from cabstar.streaming.ingest import ingest_new_files as ingest_stream
@@ -520,7 +519,3 @@ def stream_late_rows(spark, data_dir):
     out, ck = _stream_dirs(spark)
     return streams.stream_late_rows(spark, _landing(data_dir), _seeded_dims(spark, data_dir),
                                     out, ck)
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "uuid", "DataFrame", "SparkSession", "F", "FILE_COL", "ROW_COL"}]

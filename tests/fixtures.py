@@ -9,7 +9,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabstar.schemas import RAW_TRIP_SCHEMA
 
