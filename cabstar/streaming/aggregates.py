@@ -139,10 +139,12 @@ def stream_late_rows(spark: SparkSession, landing: str, dims: StarDimensions, ou
     """Hourly valid-trip counts with a lateness bound; rows behind the watermark drop.
 
     A window is written once the watermark (latest pickup seen minus
-    ``lateness``) passes its end, to an append-only Parquet sink. Rows of
-    a window that has already closed are dropped rather than reopening it.
-    Windows still open when the landed files run out are written by a
-    later run, once newer files move the watermark past them.
+    ``lateness``) passes its end, to an append-only Parquet sink, and its
+    state is released. Rows within the lateness bound are always counted;
+    a row for a window that has been written is dropped rather than
+    reopening it (Spark releases closed windows at the end of every run at
+    the latest). Windows still open when the landed files run out are
+    written by a later run, once newer files move the watermark past them.
     """
     raw = landed_stream(spark, landing, provenance=False,
                         max_files_per_trigger=max_files_per_trigger)

@@ -81,3 +81,32 @@ def test_incremental_hourly_mart_equals_rebuild(spark, scratch_dir):
     dims = StarDimensions.of(spark, wh.table("dim_location"))
     fresh = marts.trips_by_hour(enrich.fct_trips(enrich.enriched_trips(wh.table("fact_trip"), dims)))
     assert [tuple(r) for r in mart.collect()] == [tuple(r) for r in fresh.collect()]
+
+
+def test_late_rows_behind_the_watermark_are_dropped(spark, scratch_dir):
+    import datetime as dt
+
+    def trip(ts, name):
+        r = list(raw_rows(name)[0])
+        r[1] = ts
+        r[2] = ts + dt.timedelta(minutes=10)
+        return tuple(r)
+
+    day = dt.datetime(2024, 1, 10, 10, 5)
+    land = os.path.join(scratch_dir, "landing")
+    os.makedirs(land)
+    zones = files.zone_lookup_frame(zone_lookup_frame(spark))
+    dims = StarDimensions.of(spark, zones)
+    out = os.path.join(scratch_dir, "late")
+    write_landing(spark, land, {"trips_2024-01.parquet": [
+        trip(day, "trips_2024-01.parquet"), trip(day, "trips_2024-01.parquet"),
+        trip(day + dt.timedelta(days=1), "trips_2024-01.parquet")]})
+    first = aggregates.stream_late_rows(spark, land, dims, out, out + "_ck", lateness="2 hours")
+    assert [r.total_viajes for r in first.collect()] == [2]
+    # a later file with a trip inside the window the first run already closed
+    write_landing(spark, land, {"trips_2024-02.parquet": [
+        trip(day + dt.timedelta(minutes=20), "trips_2024-02.parquet")]})
+    rows = aggregates.stream_late_rows(spark, land, dims, out, out + "_ck",
+                                       lateness="2 hours").collect()
+    assert [(r.window_start, r.window_end, r.total_viajes) for r in rows] == [
+        (dt.datetime(2024, 1, 10, 10, 0), dt.datetime(2024, 1, 10, 11, 0), 2)]
