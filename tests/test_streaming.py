@@ -110,3 +110,19 @@ def test_late_rows_behind_the_watermark_are_dropped(spark, scratch_dir):
                                        lateness="2 hours").collect()
     assert [(r.window_start, r.window_end, r.total_viajes) for r in rows] == [
         (dt.datetime(2024, 1, 10, 10, 0), dt.datetime(2024, 1, 10, 11, 0), 2)]
+
+
+def test_monthly_run_converges_when_rerun(spark, scratch_dir):
+    from cabstar.plans.monthly import monthly_refresh
+    from cabstar.plans.publish import refresh_marts
+
+    land, wh, zones = _setup(spark, scratch_dir)
+    ck = os.path.join(scratch_dir, "ck")
+    first = [tuple(r) for r in monthly_refresh(wh, land, zones, ck).collect()]
+    assert first == [("2024-01", 10, 4, 3)]
+    again = [tuple(r) for r in monthly_refresh(wh, land, zones, ck).collect()]
+    assert again == first
+    report = spark.table(wh.name("quality_report")).collect()
+    assert len(report) == 50
+    marts = {r.relation: r.row_count for r in refresh_marts(wh).collect()}
+    assert marts["marts.fct_trips"] == 4 and marts["staging.stg_fact_trip"] == 10
