@@ -11,6 +11,7 @@ and read with partition pruning.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,7 +122,8 @@ class Warehouse:
 
     # ------------------------------------------------------------ writes
     def _view(self, df: DataFrame, stem: str) -> str:
-        view = f"_cabstar_{stem}"
+        """A temporary view of ``df`` under a name no other call uses."""
+        view = f"_cabstar_{stem}_{uuid.uuid4().hex[:12]}"
         df.createOrReplaceTempView(view)
         return view
 
@@ -147,7 +149,7 @@ class Warehouse:
         check_month(month)
         cols = [f.name for f in self.table(table).schema.fields if f.name != "source_month"]
         session = df.sparkSession
-        view = f"_cabstar_{table}_{month.replace('-', '_')}"
+        view = f"_cabstar_{table}_{month.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
         df.select(*cols).createOrReplaceTempView(view)
         session.sql(
             f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (source_month = '{month}') "
