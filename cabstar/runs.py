@@ -107,69 +107,85 @@ def _warehouse(spark: SparkSession, data_dir: str, code_lists: bool = True) -> W
 
 # ------------------------------------------------------------ scans and shaping
 def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed raw trip row, read with the declared raw schema."""
     return read_raw(spark, data_dir)
 
 
 def select_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed rows of the March 2024 file, tagged with their month."""
     return files.select_month(read_raw(spark, data_dir), 2024, 3)
 
 
 def scan_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup with positional names and 'N/A' read as NULL."""
     return read_lookup(spark, data_dir)
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows reduced to the eighteen trip columns in snake case."""
     return normalize(read_raw(spark, data_dir))
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized raw rows cast to the stored types, NaN as NULL."""
     return conform(normalize(read_raw(spark, data_dir)))
 
 
 def filter_known_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose vendor, rate code and payment type are known."""
     return known(read_raw(spark, data_dir))
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with a unique, repeatable 64-bit trip_id."""
     raw = read_raw(spark, data_dir, provenance=True)
     return with_surrogate_key(raw).select(*RAW_TRIP_COLUMNS, "trip_id")
 
 
 def count_loadable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and loadable rows per landed file."""
     return loads.count_loadable(read_raw(spark, data_dir))
 
 
 def page_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows 101-150 of January's loadable trips in full-column order."""
     raw = read_raw(spark, data_dir).where(F.col("source_file") == "trips_2024-01.parquet")
     return loads.page_trips(loadable_trips(raw), offset=100, limit=50)
 
 
 # ------------------------------------------------------------ star schema
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips with their five labels, before any validity rule."""
     return enrich.star_join(read_fact(spark, data_dir), _stored_dims(spark, data_dir))
 
 
 def positive_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips with a positive distance."""
     return enrich.positive_distance(read_fact(spark, data_dir))
 
 
 def positive_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips whose drop-off is after pickup."""
     return enrich.positive_duration(read_fact(spark, data_dir))
 
 
 def positive_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips whose eight charges add up to more than zero."""
     return enrich.positive_total(read_fact(spark, data_dir))
 
 
 def trip_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration in minutes and recomputed total of every stored trip."""
     return enrich.trip_measures(read_fact(spark, data_dir))
 
 
 def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup hour, weekday number and name, and month of every stored trip."""
     return enrich.calendar(read_fact(spark, data_dir))
 
 
 def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled, measured and valid stored trips (the enriched view's rows)."""
     return read_enriched(spark, data_dir)
 
 
@@ -208,115 +224,143 @@ def zone_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ analyses
-def trips_by_day(spark, data_dir):
+def trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips per calendar pickup date."""
     return marts.trips_by_day(read_fct(spark, data_dir))
 
 
-def revenue_by_day(spark, data_dir):
+def revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of valid trips per calendar pickup date."""
     return marts.revenue_by_day(read_fct(spark, data_dir))
 
 
-def payment_mix(spark, data_dir):
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and share of all valid trips per payment label."""
     return marts.payment_mix(read_fct(spark, data_dir))
 
 
-def peak_hours(spark, data_dir):
+def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest pickup hours."""
     return marts.peak_hours(hourly_mart(spark, data_dir), k=5)
 
 
-def top_zones(spark, data_dir):
+def top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest pickup zones with their revenue."""
     return marts.top_zones(zone_mart(spark, data_dir), k=10)
 
 
-def anomalies_by_payment(spark, data_dir):
+def anomalies_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance, duration and total anomalies of stored trips per payment code."""
     return quality.anomalies_by_payment(read_fact(spark, data_dir))
 
 
-def trips_by_date_hour(spark, data_dir):
+def trips_by_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean revenue per pickup date and hour."""
     return marts.trips_by_date_hour(read_fct(spark, data_dir))
 
 
-def weekday_hour_matrix(spark, data_dir):
+def weekday_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean revenue per weekday and pickup hour."""
     return marts.weekday_hour_matrix(read_fct(spark, data_dir))
 
 
-def zone_pair_flows(spark, data_dir):
+def zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, mean distance and duration per pickup and drop-off zone."""
     return marts.zone_pair_flows(read_enriched(spark, data_dir))
 
 
-def borough_flows(spark, data_dir):
+def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and share per pickup and drop-off borough."""
     return marts.borough_flows(read_fct(spark, data_dir))
 
 
-def vendor_monthly(spark, data_dir):
+def vendor_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per vendor and pickup month."""
     return marts.vendor_monthly(read_fct(spark, data_dir))
 
 
-def ratecode_summary(spark, data_dir):
+def ratecode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean revenue and mean distance per rate-code label."""
     return marts.ratecode_summary(read_fct(spark, data_dir))
 
 
-def passenger_mix(spark, data_dir):
+def passenger_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and share per recorded passenger count."""
     return marts.passenger_mix(read_fct(spark, data_dir))
 
 
-def tip_share_by_payment(spark, data_dir):
+def tip_share_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tipping per payment label."""
     return marts.tip_share_by_payment(read_fct(spark, data_dir))
 
 
-def distance_bands(spark, data_dir):
+def distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean revenue and mean duration per distance band."""
     return marts.distance_bands(read_fct(spark, data_dir))
 
 
-def zone_month_over_month(spark, data_dir):
+def zone_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly pickups per zone and the change on the previous month."""
     return marts.zone_month_over_month(read_enriched(spark, data_dir))
 
 
-def rolling_zone_trips_7d(spark, data_dir):
+def rolling_zone_trips_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pickups per zone with the trailing seven-day total."""
     return marts.rolling_zone_trips_7d(read_enriched(spark, data_dir))
 
 
-def airport_trips_by_hour(spark, data_dir):
+def airport_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly trips and mean revenue of trips charged the airport fee."""
     return marts.airport_trips_by_hour(read_fct(spark, data_dir))
 
 
-def approx_distinct_routes(spark, data_dir):
+def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and estimated distinct zone pairs per pickup date."""
     return sketches.approx_distinct_routes(read_enriched(spark, data_dir))
 
 
-def fare_quantiles_by_zone(spark, data_dir):
+def fare_quantiles_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile revenue per pickup zone."""
     return sketches.fare_quantiles_by_zone(read_enriched(spark, data_dir))
 
 
-def duration_quantiles_by_hour(spark, data_dir):
+def duration_quantiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile duration per pickup hour."""
     return sketches.duration_quantiles_by_hour(read_enriched(spark, data_dir))
 
 
-def approx_top_zones(spark, data_dir):
+def approx_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter pickup zones of the raw feed with estimated counts."""
     return sketches.approx_top_zones(read_raw(spark, data_dir))
 
 
-def sample_trips(spark, data_dir):
+def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of valid trips, stratified by hour."""
     return sketches.sample_trips(read_fct(spark, data_dir), fraction=0.01, seed=7)
 
 
-def zone_pagerank(spark, data_dir):
+def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones ranked by PageRank over the trip flow graph."""
     return graph.zone_pagerank(read_enriched(spark, data_dir))
 
 
-def zone_demand_clusters(spark, data_dir):
+def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones clustered by the shape of their daily demand."""
     return models.zone_demand_clusters(read_enriched(spark, data_dir), k=4)
 
 
-def fare_regression(spark, data_dir):
+def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of revenue on distance and duration."""
     return models.fare_regression(read_enriched(spark, data_dir))
 
 
-def tip_prediction(spark, data_dir):
+def tip_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out credit-card trips scored by a tip classifier."""
     return models.tip_prediction(read_enriched(spark, data_dir))
 
 
-def hourly_demand_forecast(spark, data_dir):
+def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected hourly pickups per zone for the week after the stored months."""
     fact = read_fact(spark, data_dir)
     return models.hourly_demand_forecast(
         enrich.enriched_trips(fact, _stored_dims(spark, data_dir)), fact.select("source_month")
@@ -324,16 +368,19 @@ def hourly_demand_forecast(spark, data_dir):
 
 
 # ------------------------------------------------------------ checks
-def check_unique(spark, data_dir):
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone codes listed more than once in the zone lookup."""
     lookup = spark.read.parquet(_path(data_dir, "zone_lookup"))
     return quality.check_unique(lookup, "LocationID")
 
 
-def check_not_null(spark, data_dir):
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL rows per column of the raw trip files."""
     return quality.check_not_null(read_raw(spark, data_dir))
 
 
-def check_accepted_values(spark, data_dir):
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw code values outside their allow-lists, with row counts."""
     from cabstar.sources.code_lists import (
         KNOWN_PAYMENT_TYPES,
         KNOWN_RATECODE_IDS,
@@ -345,26 +392,30 @@ def check_accepted_values(spark, data_dir):
     return quality.check_accepted_values(read_raw(spark, data_dir), accepted)
 
 
-def check_relationships(spark, data_dir):
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips whose zone codes have no zone row."""
     return quality.check_relationships(
         read_fact(spark, data_dir), "trip_id", ["pu_location_id", "do_location_id"],
         read_dim_location(spark, data_dir), "location_id",
     )
 
 
-def check_distance(spark, data_dir):
+def check_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning check: stored trips with zero or negative distance."""
     return quality.check_distance(read_fact(spark, data_dir))
 
 
-def check_duration(spark, data_dir):
+def check_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning check: stored trips ending at or before their start."""
     return quality.check_duration(read_fact(spark, data_dir))
 
 
-def check_total(spark, data_dir):
+def check_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning check: stored trips whose charges add up to zero or less."""
     return quality.check_total(read_fact(spark, data_dir))
 
 
-def enforce_constraints(spark, data_dir):
+def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constraint counts of the March batch against the stored zones plus new lookup codes."""
     raw = files.select_month(read_raw(spark, data_dir, provenance=True), 2024, 3)
     batch = loads.keyed_facts(raw, "2024-03", 0)
@@ -372,7 +423,7 @@ def enforce_constraints(spark, data_dir):
     return loads.constraint_violations(batch, zones)
 
 
-def quality_report(spark, data_dir):
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty graded checks over a warehouse seeded from the folder's tables."""
     wh = _reading_warehouse(spark, data_dir)
     publish.publish_views(wh, row_counts=False)
@@ -380,28 +431,33 @@ def quality_report(spark, data_dir):
 
 
 # ------------------------------------------------------------ audits
-def month_reconciliation(spark, data_dir):
+def month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: raw, unknown-code, loadable, valid and dropped rows."""
     return audits.month_reconciliation(read_raw(spark, data_dir), _seeded_dims(spark, data_dir))
 
 
-def duplicate_trip_rows(spark, data_dir):
+def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trip rows sent more than once, with their copies."""
     return audits.duplicate_trip_rows(read_raw(spark, data_dir))
 
 
-def stray_pickup_dates(spark, data_dir):
+def stray_pickup_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips picked up outside their file's month."""
     return audits.stray_pickup_dates(read_raw(spark, data_dir))
 
 
-def zone_name_conflicts(spark, data_dir):
+def zone_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borough and zone names shared by several zone codes."""
     return audits.zone_name_conflicts(read_lookup(spark, data_dir))
 
 
-def stored_duplicate_trips(spark, data_dir):
+def stored_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips loaded more than once, with their keys."""
     return audits.stored_duplicate_trips(read_fact(spark, data_dir))
 
 
 # ------------------------------------------------------------ warehouse jobs
-def create_tables(spark, data_dir):
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creates the missing base tables next to the stored ones; a second run changes nothing."""
     root = new_run_folder(spark, "warehouse")
     ns = f"cabstar_{uuid.uuid4().hex[:10]}"
@@ -410,64 +466,75 @@ def create_tables(spark, data_dir):
     return wh.create_tables()
 
 
-def seed_dimensions(spark, data_dir):
+def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What seeding the four dimensions inserted."""
     wh = _warehouse(spark, data_dir, code_lists=False)
     return loads.seed_dimensions(wh, read_lookup(spark, data_dir))
 
 
-def insert_if_absent(spark, data_dir):
+def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone dimension after adding the lookup's new codes."""
     wh = _warehouse(spark, data_dir)
     loads.insert_if_absent(wh, "dim_location", read_lookup(spark, data_dir))
     return wh.table("dim_location")
 
 
-def append_facts(spark, data_dir):
+def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after appending every landed file's loadable rows."""
     wh = _warehouse(spark, data_dir)
     raw = files.tag_source_month(read_raw(spark, data_dir, provenance=True))
     return loads.append_facts(wh, raw)
 
 
-def chunked_write(spark, data_dir):
+def chunked_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loadable rows written in files of at most 100,000 rows, read back."""
     raw = files.tag_source_month(read_raw(spark, data_dir))
     rows = loadable_trips(raw, keep=["source_month"])
     return loads.chunked_write(spark, rows, new_run_folder(spark, "chunks"), 100_000)
 
 
-def scan_sources(spark, data_dir):
+def scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the five base tables read by name."""
     wh = _reading_warehouse(spark, data_dir)
     return Warehouse(spark, wh.root, wh.namespace).row_counts()
 
 
-def publish_views(spark, data_dir):
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the published staging and enriched views."""
     wh = _reading_warehouse(spark, data_dir)
     return publish.publish_views(wh)
 
 
-def publish_marts(spark, data_dir):
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the rebuilt mart tables."""
     wh = _reading_warehouse(spark, data_dir)
     publish.publish_views(wh, row_counts=False)
     return publish.publish_marts(wh)
 
 
-def refresh_marts(spark, data_dir):
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of every view and mart after a full rebuild."""
     wh = _reading_warehouse(spark, data_dir)
     return publish.refresh_marts(wh)
 
 
-def load_month(spark, data_dir):
+def load_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """February 2024 loaded strictly (fails on any broken row), read back."""
     wh = _warehouse(spark, data_dir, code_lists=False)
     raw = files.select_month(read_raw(spark, data_dir, provenance=True), 2024, 2)
     return loads.load_month(wh, raw.drop("source_month"), "2024-02", read_lookup(spark, data_dir))
 
 
-def load_month_quarantine(spark, data_dir):
+def load_month_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """February 2024 loaded with broken rows quarantined; the quarantine."""
     wh = _warehouse(spark, data_dir, code_lists=False)
     raw = files.select_month(read_raw(spark, data_dir, provenance=True), 2024, 2)
     return loads.load_with_quarantine(wh, raw.drop("source_month"), "2024-02",
                                       read_lookup(spark, data_dir), replace=False)
 
 
-def reload_month(spark, data_dir):
+def reload_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after replacing January 2024 with its landed file."""
     wh = _warehouse(spark, data_dir, code_lists=False)
     raw = files.select_month(read_raw(spark, data_dir, provenance=True), 2024, 1)
     loads.load_with_quarantine(wh, raw.drop("source_month"), "2024-01",
@@ -480,42 +547,49 @@ def _stream_dirs(spark):
     return f"{root}/output", f"{root}/checkpoint"
 
 
-def ingest_new_files(spark, data_dir):
+def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after streaming in every landed file once."""
     wh = _warehouse(spark, data_dir, code_lists=False)
     _, ck = _stream_dirs(spark)
     return ingest_stream(wh, _landing(data_dir), read_lookup(spark, data_dir), ck)
 
 
-def incremental_marts(spark, data_dir):
+def incremental_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly mart kept current month by month while files stream in."""
     wh = _warehouse(spark, data_dir, code_lists=False)
     _, ck = _stream_dirs(spark)
     return incremental_hourly_mart(wh, _landing(data_dir), read_lookup(spark, data_dir), ck)
 
 
-def monthly_refresh(spark, data_dir):
+def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: stored, mart and quarantined rows after the full monthly run."""
     wh = _warehouse(spark, data_dir, code_lists=False)
     _, ck = _stream_dirs(spark)
     return monthly.monthly_refresh(wh, _landing(data_dir), read_lookup(spark, data_dir), ck)
 
 
-def stream_hourly_trips(spark, data_dir):
+def stream_hourly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips and revenue per one-hour window, from the stream."""
     out, ck = _stream_dirs(spark)
     return streams.stream_hourly_trips(spark, _landing(data_dir), _seeded_dims(spark, data_dir),
                                        out, ck)
 
 
-def stream_zone_revenue(spark, data_dir):
+def stream_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running valid trips and revenue per pickup zone, from the stream."""
     out, ck = _stream_dirs(spark)
     return streams.stream_zone_revenue(spark, _landing(data_dir), _seeded_dims(spark, data_dir),
                                        out, ck)
 
 
-def stream_quality_counts(spark, data_dir):
+def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running data-quality counts per landed file, from the stream."""
     out, ck = _stream_dirs(spark)
     return streams.stream_quality_counts(spark, _landing(data_dir), out, ck)
 
 
-def stream_late_rows(spark, data_dir):
+def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly trip counts with a two-hour lateness bound, from the stream."""
     out, ck = _stream_dirs(spark)
     return streams.stream_late_rows(spark, _landing(data_dir), _seeded_dims(spark, data_dir),
                                     out, ck)
