@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,11 @@ def rows_that_may_repeat(df: DataFrame, cols: list[str]) -> DataFrame:
         df.select(key.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1).select("_h")
     )
+    # kept so the size check and the semi-join share one hash pass; a lost
+    # block is recomputed from its lineage
+    repeated = repeated.persist(StorageLevel.MEMORY_AND_DISK)
     if not fits_broadcast(repeated, REPEATED_HASH_BROADCAST):
+        repeated.unpersist()
         return df
     keyed = df.withColumn("_h", key)
     return keyed.join(F.broadcast(repeated), "_h", "left_semi").drop("_h")
