@@ -9,6 +9,8 @@ broadcast joins against the (small, size-checked) zone keys.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from cabstar.sources.code_lists import code_dimensions
 from cabstar.sources.files import FILE_COL, ROW_COL
 
 
+log = logging.getLogger(__name__)
+
+
 class ConstraintViolation(RuntimeError):
     """A batch broke a key, reference, not-null or length rule and was not written."""
 
@@ -110,7 +115,8 @@ def with_zone_flags(rows: DataFrame, zones: DataFrame, pu: str, do: str) -> Data
     )
 
 
-def constraint_violations(batch: DataFrame, zones: DataFrame) -> DataFrame:
+def constraint_violations(batch: DataFrame, zones: DataFrame,
+                          with_rows: bool = False) -> DataFrame:
     """Offending rows per constraint of a keyed, normalized batch (zeros included).
 
     One aggregate pass counts the reference, not-null and length rules;
@@ -128,6 +134,8 @@ def constraint_violations(batch: DataFrame, zones: DataFrame) -> DataFrame:
         ("do_location_fk", ~F.col("_do_ok")),
         ("flag_length", F.length("store_and_fwd_flag") > 1),
     ]
+    if with_rows:
+        rules.append(("rows", F.lit(True)))
     counts = flagged.agg(*[F.count_if(c).alias(n) for n, c in rules])
     dup = (
         batch.where(F.col("trip_id").isNotNull())
@@ -144,11 +152,17 @@ def constraint_violations(batch: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def enforce_constraints(batch: DataFrame, zones: DataFrame) -> dict[str, int]:
-    """Raises :class:`ConstraintViolation` if any rule is broken; returns the counts."""
-    counts = {r["constraint_name"]: r["violations"]
-              for r in constraint_violations(batch, zones).collect()}
+    """Raises :class:`ConstraintViolation` if any rule is broken; returns the counts.
+
+    The returned counts also hold ``rows``, the batch size, counted in the
+    same pass.
+    """
+    checked = constraint_violations(batch, zones, with_rows=True)
+    counts = {r["constraint_name"]: r["violations"] for r in checked.collect()}
+    rows = counts.pop("rows")
     if any(counts.values()):
         raise ConstraintViolation(counts)
+    counts["rows"] = rows
     return counts
 
 
@@ -190,8 +204,10 @@ def load_month(wh: Warehouse, raw_month: DataFrame, month: str,
     seed_dimensions(wh, zones)
     base = wh.next_trip_id()
     batch = keyed_facts(raw_month, month, base)
-    enforce_constraints(batch, wh.table("dim_location"))
+    counts = enforce_constraints(batch, wh.table("dim_location"))
+    log.info("month %s: %d loadable rows passed validation", month, counts["rows"])
     wh.append("fact_trip", batch)
+    log.info("month %s: %d rows appended to %s", month, counts["rows"], wh.name("fact_trip"))
     wh.spark.catalog.refreshTable(wh.name("fact_trip"))
     stored = wh.table("fact_trip")
     return stored.where((F.col("source_month") == month) & (F.col("trip_id") >= base))
