@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstar.functions import charge_total
-from cabstar.operators.joins import broadcast_if_small
+from cabstar.operators.joins import broadcast_if_small, fits_broadcast
 
 ERROR = "error"
 WARN = "warn"
@@ -225,6 +225,7 @@ def evaluate_checks(relations: Mapping[str, DataFrame], specs: list[CheckSpec],
         labelled: list[tuple[CheckSpec, str]] = []
         joined = df
         refs: dict[tuple, str] = {}
+        small_parents: dict[tuple, bool] = {}
         for s in src_specs:
             if s.check_name == "unique":
                 continue
@@ -232,9 +233,13 @@ def evaluate_checks(relations: Mapping[str, DataFrame], specs: list[CheckSpec],
                 ref = (s.column_name, source(s.parent), s.parent_key)
                 if ref not in refs:
                     i = len(refs)
-                    keys = relations[ref[1]].select(F.col(ref[2]).alias(f"_pk{i}")).distinct()
-                    joined = joined.join(broadcast_if_small(keys),
-                                         joined[s.column_name] == F.col(f"_pk{i}"), "left")
+                    parent = relations[ref[1]].select(F.col(ref[2]).alias("_pk")).distinct()
+                    if ref[1:] not in small_parents:
+                        small_parents[ref[1:]] = fits_broadcast(parent)
+                    keys = parent.select(F.col("_pk").alias(f"_pk{i}"))
+                    if small_parents[ref[1:]]:
+                        keys = F.broadcast(keys)
+                    joined = joined.join(keys, joined[s.column_name] == F.col(f"_pk{i}"), "left")
                     refs[ref] = f"_pk{i}"
                 key = ("relationships",) + ref
                 expr = F.count_if(F.col(s.column_name).isNotNull() & F.col(refs[ref]).isNull())
