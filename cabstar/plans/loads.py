@@ -71,20 +71,29 @@ def insert_if_absent(wh: Warehouse, table: str, candidates: DataFrame) -> int:
 def seed_dimensions(wh: Warehouse, zones: DataFrame) -> DataFrame:
     """Seeds the code dimensions and the zone dimension with absent keys only.
 
-    Returns one row per dimension: rows_before, rows_inserted, rows_after.
+    One job counts every dimension's stored rows and new keys together;
+    only dimensions that gain keys are written. Returns one row per
+    dimension: rows_before, rows_inserted, rows_after.
     """
     wh.ensure_tables()
     sources = dict(code_dimensions(wh.spark))
     sources["dim_location"] = zones
+    new_rows = {t: new_keys_only(c, wh.table(t), wh.key_of(t)) for t, c in sources.items()}
     counts = None
     for table in sources:
-        c = wh.table(table).agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("t"), "n")
+        before = wh.table(table).agg(F.count(F.lit(1)).alias("n"))
+        fresh = new_rows[table].agg(F.count(F.lit(1)).alias("n"))
+        c = before.select(F.lit(table).alias("t"), F.lit("before").alias("k"), "n").unionByName(
+            fresh.select(F.lit(table).alias("t"), F.lit("new").alias("k"), "n"))
         counts = c if counts is None else counts.unionByName(c)
-    before = {r.t: r.n for r in counts.collect()}
+    got = {(r.t, r.k): r.n for r in counts.collect()}
     rows = []
-    for table, candidates in sources.items():
-        inserted = insert_if_absent(wh, table, candidates)
-        rows.append((table, before[table], inserted, before[table] + inserted))
+    for table in sources:
+        before, inserted = got[(table, "before")], got[(table, "new")]
+        if inserted:
+            wh.append(table, new_rows[table])
+            wh.spark.catalog.refreshTable(wh.name(table))
+        rows.append((table, before, inserted, before + inserted))
     return wh.spark.createDataFrame(
         rows, "dimension string, rows_before bigint, rows_inserted bigint, rows_after bigint"
     )
