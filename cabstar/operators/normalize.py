@@ -77,7 +77,7 @@ def loadable_trips(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def with_surrogate_key(rows: DataFrame, base: int | Column = 0,
-                       name: str = "trip_id") -> DataFrame:
+                       name: str = "trip_id", files: DataFrame | None = None) -> DataFrame:
     """Adds a unique 64-bit key from each row's position in its landed file.
 
     ``rows`` must carry the ``_file_path`` and ``_row_index`` provenance
@@ -86,9 +86,12 @@ def with_surrogate_key(rows: DataFrame, base: int | Column = 0,
     rows), and the key is ``base + (file_number << 40) + row_index``: unique
     even for identical rows, and the same whenever the same files are read,
     however the scan is split. No shuffle of the rows is needed.
-    The provenance columns are dropped.
+    ``files`` may supply the landed files' paths (a ``_file_path`` column)
+    when ``rows`` is a filtered subset, so the file list does not repeat
+    the filtering. The provenance columns are dropped.
     """
-    files = rows.select(FILE_COL).distinct()
+    source = rows if files is None else files
+    files = source.select(FILE_COL).distinct()
     files = files.withColumn(
         "_file_no", (F.row_number().over(Window.orderBy(FILE_COL)) - 1).cast("long")
     )

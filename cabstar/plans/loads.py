@@ -190,12 +190,17 @@ def quarantine_reason(zones: DataFrame, raw: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason).drop("_pu_ok", "_do_ok")
 
 
-def keyed_facts(rows: DataFrame, month: str | Column, base: int) -> DataFrame:
-    """Normalized, typed and keyed fact rows from raw rows carrying provenance."""
+def keyed_facts(rows: DataFrame, month: str | Column, base: int,
+                files: DataFrame | None = None) -> DataFrame:
+    """Normalized, typed and keyed fact rows from raw rows carrying provenance.
+
+    ``files`` may name the landed files (``_file_path``) when ``rows`` is a
+    filtered part of them.
+    """
     month_col = month if isinstance(month, Column) else F.lit(month)
     carried = [c for c in ("source_month",) if c in rows.columns]
     shaped = loadable_trips(rows, keep=[FILE_COL, ROW_COL, *carried])
-    keyed = with_surrogate_key(shaped, base)
+    keyed = with_surrogate_key(shaped, base, files=files)
     return keyed.withColumn("source_month", month_col).select(*FACT_TRIP_COLUMNS)
 
 
@@ -212,7 +217,7 @@ def load_month(wh: Warehouse, raw_month: DataFrame, month: str,
     check_month(month)
     seed_dimensions(wh, zones)
     base = wh.next_trip_id()
-    batch = keyed_facts(raw_month, month, base)
+    batch = keyed_facts(raw_month, month, base, files=raw_month.select(FILE_COL))
     counts = enforce_constraints(batch, wh.table("dim_location"))
     log.info("month %s: %d loadable rows passed validation", month, counts["rows"])
     wh.append("fact_trip", batch)
@@ -246,7 +251,7 @@ def load_rows(wh: Warehouse, raw: DataFrame, month: str, replace: bool) -> None:
     bad = classified.where(F.col("reason").isNotNull())
     good = classified.where(F.col("reason").isNull()).drop("reason")
     wh.replace_month("quarantine", month, bad.select(*RAW_TRIP_COLUMNS, "reason"))
-    facts = keyed_facts(good, month, base)
+    facts = keyed_facts(good, month, base, files=raw.select(FILE_COL))
     if replace:
         wh.replace_month("fact_trip", month, facts)
     else:
@@ -274,7 +279,7 @@ def append_facts(wh: Warehouse, raw: DataFrame) -> DataFrame:
     ``raw`` carries ``source_month`` and provenance. Returns fact_trip read back.
     """
     base = wh.next_trip_id()
-    facts = keyed_facts(raw, F.col("source_month"), base)
+    facts = keyed_facts(raw, F.col("source_month"), base, files=raw.select(FILE_COL))
     wh.append("fact_trip", facts)
     wh.spark.catalog.refreshTable(wh.name("fact_trip"))
     return wh.table("fact_trip")
