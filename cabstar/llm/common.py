@@ -94,3 +94,39 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         names = batch.schema.names
         for values in zip(*batch.columns, strict=True):
             yield {n: v.as_py() for n, v in zip(names, values, strict=True)}
+
+
+def text_classes(docs: DataFrame, id_col: str, text_col: str, **features: Column) -> DataFrame:
+    """One stored row per different text, so copies are worked on once.
+
+    Columns: no (a unique long), text_key, copies (rows with that text), doc_id
+    (smallest non-null id among them) and the given features of the text.
+    """
+    rows = docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("text_key"), *[
+        column.alias(name) for name, column in features.items()
+    ])
+    classes = rows.groupBy("text_key").agg(
+        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"),
+        *[F.first(name).alias(name) for name in features],
+    )
+    return stored(classes.withColumn("no", F.monotonically_increasing_id()), "texts")
+
+
+def with_texts(docs: DataFrame, id_col: str, text_col: str, facts: DataFrame, how: str) -> DataFrame:
+    """Join facts about (doc_id, text_key) to the documents' compressed texts.
+
+    Returns doc_id, packed and the facts; `facts` has one row per identity.
+    """
+    texts = docs.select(
+        F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("text_key"),
+        packed(F.col(text_col)).alias("packed"),
+    )
+    named = facts.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    return texts.join(named, same, how).drop("_id", "_key", "text_key")
+
+
+def of_every_copy(docs: DataFrame, id_col: str, text_col: str, facts: DataFrame) -> DataFrame:
+    """Give facts about texts (by text_key) to every document with that text."""
+    rows = docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("text_key")).distinct()
+    return rows.join(facts, "text_key")

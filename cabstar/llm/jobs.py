@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.llm import simhash
+from cabstar.llm import repeats, simhash, templates
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -23,3 +23,14 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", "kept"
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that also occur elsewhere, as counts and a digest."""
+    cleaned = repeats.without_repeats(read(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that follow a template shared across documents."""
+    return templates.without_templates(read(spark, data_dir, "documents"))
