@@ -25,7 +25,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     costs a reread and not a recomputation.
     """
     folder = new_run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.llm import repeats, simhash, templates
+from cabstar.llm import contamination, mixing, repeats, sequences, simhash, templates, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,3 +34,38 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that follow a template shared across documents."""
     return templates.without_templates(read(spark, data_dir, "documents"))
+
+
+# every fifth label, by a checksum of the id, is kept from training to measure the scores
+HELD_OUT = "pmod(crc32(cast(doc_id as string)), 5) = 0"
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    return toxicity.train(docs, read(spark, data_dir, "labels").where(f"not {HELD_OUT}"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, and whether its label was kept from training."""
+    docs = read(spark, data_dir, "documents")
+    scored = toxicity.with_score(docs, toxicity_model(spark, docs, data_dir))
+    return scored.select(
+        "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain benchmark items, one row for each item found."""
+    found = contamination.contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which documents enter the training mix, by source weights."""
+    docs = read(spark, data_dir, "documents")
+    return mixing.in_mix_order(mixing.mixed(docs).select("mix_slot", "mix_epoch", "source", "doc_id"))
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences in training order."""
+    return sequences.in_training_order(read(spark, data_dir, "documents"))
