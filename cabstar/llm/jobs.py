@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.llm import contamination, mixing, repeats, sequences, simhash, templates, toxicity
+from cabstar.llm import (
+    contamination, mixing, private, repeats, sequences, simhash, templates, toxicity, urls, vectors,
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -69,3 +71,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token sequences in training order."""
     return sequences.in_training_order(read(spark, data_dir, "documents"))
+
+
+URL_RULES = [
+    urls.Rule("com", "/", "allow"), urls.Rule("example.com", "/en/", "block"), urls.Rule("www.example.com", "/en/", "allow"),
+    urls.Rule("net", "/es/", "block"), urls.Rule("net", "/fr/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's address with the verdict of the host rules or the vocabulary."""
+    return urls.judged(read(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).select("page_id", "judged.*")
+
+
+def near_equal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near-equal others and their group."""
+    return vectors.near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts, a digest of the pattern spans, and all spans."""
+    found = private.personal_data(read(spark, data_dir, "documents"))
+    number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == private.KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id", *[number(kind).alias(f"n_{kind}") for kind in private.PATTERNS],
+        F.sha2(private.as_text(F.col("base")), 256).alias("base_sha256"), private.as_text(F.col("spans")).alias("spans"),
+    )
