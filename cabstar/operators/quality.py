@@ -84,19 +84,14 @@ def check_relationships(child: DataFrame, key: str, columns: Iterable[str],
     """Child rows whose non-NULL reference has no parent row.
 
     One row per (child key, column) with the orphan value; NULL references
-    pass. Each column is an anti-join against the parent keys.
+    pass. The references of all columns are checked in one pass.
     """
     keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
     keys = broadcast_if_small(keys)
-    parts = []
-    for c in columns:
-        refs = child.select(key, F.lit(c).alias("column_name"), F.col(c).alias("value"))
-        refs = refs.where(F.col("value").isNotNull())
-        parts.append(refs.join(keys, refs["value"] == keys["_pk"], "left_anti"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    refs = child.select(key, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns
+    ]))).where(F.col("value").isNotNull())
+    return refs.join(keys, refs["value"] == keys["_pk"], "left_anti")
 
 
 # ------------------------------------------------------- warning checks

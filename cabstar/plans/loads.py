@@ -214,17 +214,46 @@ def load_month(wh: Warehouse, raw_month: DataFrame, month: str,
     :class:`ConstraintViolation` and writes nothing. Returns the appended
     rows read back.
     """
-    check_month(month)
     seed_dimensions(wh, zones)
     base = wh.next_trip_id()
-    batch = keyed_facts(raw_month, month, base, files=raw_month.select(FILE_COL))
+    _append_checked(wh, month_batch(raw_month, month, base), month)
+    stored = wh.table("fact_trip")
+    return stored.where((F.col("source_month") == month) & (F.col("trip_id") >= base))
+
+
+def month_batch(raw_month: DataFrame, month: str, base: int) -> DataFrame:
+    """One landed month's loadable rows, typed and keyed from ``base`` on."""
+    return keyed_facts(raw_month, check_month(month), base, files=raw_month.select(FILE_COL))
+
+
+def try_load_month(wh: Warehouse, raw_month: DataFrame, month: str, zones: DataFrame) -> DataFrame:
+    """A strict load that reports its batch whether or not it was accepted.
+
+    Returns every loadable row with ``violation`` ('unknown_zone',
+    'flag_too_long' or NULL) and ``appended``: true on all rows when the load
+    went through, false on all when it was refused and nothing was written.
+    """
+    seed_dimensions(wh, zones)
+    batch = month_batch(raw_month, month, wh.next_trip_id())
+    try:
+        _append_checked(wh, batch, month)
+        appended = True
+    except ConstraintViolation as refused:
+        log.warning("month %s: %s", month, refused)
+        appended = False
+    flagged = with_zone_flags(batch, wh.table("dim_location"), "pu_location_id", "do_location_id")
+    violation = F.when(~(F.col("_pu_ok") & F.col("_do_ok")), "unknown_zone").when(
+        F.length("store_and_fwd_flag") > 1, "flag_too_long")
+    return flagged.select(*FACT_TRIP_COLUMNS, violation.alias("violation"), F.lit(appended).alias("appended"))
+
+
+def _append_checked(wh: Warehouse, batch: DataFrame, month: str) -> None:
+    """Appends a batch that breaks no constraint; otherwise raises and writes nothing."""
     counts = enforce_constraints(batch, wh.table("dim_location"))
     log.info("month %s: %d loadable rows passed validation", month, counts["rows"])
     wh.append("fact_trip", batch)
     log.info("month %s: %d rows appended to %s", month, counts["rows"], wh.name("fact_trip"))
     wh.spark.catalog.refreshTable(wh.name("fact_trip"))
-    stored = wh.table("fact_trip")
-    return stored.where((F.col("source_month") == month) & (F.col("trip_id") >= base))
 
 
 def count_loadable(raw: DataFrame) -> DataFrame:

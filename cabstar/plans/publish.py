@@ -115,6 +115,13 @@ def publish_marts(wh: Warehouse, aggregates: tuple[str, ...] = tuple(MART_BUILDE
     return _counts(spark, [(n, n) for n in names], ["table_name"])
 
 
+def publish_mart(wh: Warehouse, name: str) -> DataFrame:
+    """Rebuilds one aggregate mart straight from the enriched view and reads it back."""
+    enriched = wh.spark.table(f"{INTERMEDIATE}.{ENRICHED_VIEW}")
+    write_mart(wh, MART_BUILDERS[name](fct_trips(enriched)), name)
+    return read_mart(wh, name)
+
+
 def refresh_marts(wh: Warehouse) -> DataFrame:
     """Publishes every view and rebuilds every mart; one row per relation."""
     views = publish_views(wh)

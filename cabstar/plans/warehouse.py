@@ -140,22 +140,30 @@ class Warehouse:
         df.select(*cols).write.insertInto(self.name(table))
 
     def replace_month(self, table: str, month: str, df: DataFrame) -> None:
-        """Atomically replaces one ``source_month`` partition with ``df``'s rows.
+        """Replaces one ``source_month`` partition with ``df``'s rows.
 
-        A static-partition INSERT OVERWRITE empties the partition even when
-        ``df`` is empty, and touches no other month, so rerunning it is
-        harmless.
+        The new rows are written aside and take the partition's place when
+        the whole write has succeeded, so a failed write leaves the old month
+        as it was. No other month is touched, so rerunning it is harmless.
+        An empty ``df`` empties the month.
         """
         check_month(month)
         cols = [f.name for f in self.table(table).schema.fields if f.name != "source_month"]
         session = df.sparkSession
         view = f"_cabstar_{table}_{month.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
         df.select(*cols).createOrReplaceTempView(view)
-        session.sql(
-            f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (source_month = '{month}') "
-            f"SELECT * FROM {view}"
-        )
-        session.catalog.dropTempView(view)
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = session.conf.get(mode)
+        # only a dynamic overwrite keeps the old files until the new ones are committed
+        target, value = ("(source_month = '%s')" % month, "") if df.isEmpty() else ("(source_month)", f", '{month}'")
+        session.conf.set(mode, "dynamic" if value else "static")
+        try:
+            session.sql(
+                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION {target} SELECT *{value} FROM {view}"
+            )
+        finally:
+            session.conf.set(mode, before)
+            session.catalog.dropTempView(view)
 
     def next_trip_id(self) -> int:
         """One more than the largest stored trip_id (1 for an empty table)."""

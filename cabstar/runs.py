@@ -5,7 +5,8 @@ Every function takes a SparkSession and the folder holding the tables
 (one ``<name>.parquet`` each) and returns the job's result as a DataFrame.
 Jobs that write (loads, publishing, streams) work in a fresh folder under
 the session's shared checkpoint folder and in a fresh catalog namespace,
-so runs never disturb each other.
+but published views and marts share the ``staging``, ``intermediate`` and
+``marts`` namespaces, so only one run at a time should publish.
 """
 
 from __future__ import annotations
@@ -92,12 +93,14 @@ def _reading_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
                             code_views=True)
 
 
-def _warehouse(spark: SparkSession, data_dir: str, code_lists: bool = True) -> Warehouse:
-    """A fresh warehouse whose stored tables start as the folder's fact_trip and
-    dim_location, with the code dimensions seeded unless ``code_lists`` is False."""
+def _warehouse(spark: SparkSession, data_dir: str, code_lists: bool = True,
+               facts: bool = True) -> Warehouse:
+    """A fresh warehouse whose stored tables start as the folder's fact_trip (unless
+    ``facts`` is False) and dim_location, with the code dimensions seeded unless
+    ``code_lists`` is False."""
     root = new_run_folder(spark, "warehouse")
     ns = f"cabstar_{uuid.uuid4().hex[:10]}"
-    wh = Warehouse.adopt(spark, root, ns, read_fact(spark, data_dir),
+    wh = Warehouse.adopt(spark, root, ns, read_fact(spark, data_dir) if facts else None,
                          read_dim_location(spark, data_dir))
     if code_lists:
         for table, rows in wh.code_dimension_frames().items():
@@ -201,16 +204,14 @@ def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly mart, written to marts.dm_trips_by_hour and read back in order."""
     wh = _reading_warehouse(spark, data_dir)
     publish.publish_views(wh, row_counts=False)
-    publish.publish_marts(wh, aggregates=("dm_trips_by_hour",))
-    return publish.read_mart(wh, "dm_trips_by_hour")
+    return publish.publish_mart(wh, "dm_trips_by_hour")
 
 
 def trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone mart, written to marts.dm_trips_by_zone and read back in order."""
     wh = _reading_warehouse(spark, data_dir)
     publish.publish_views(wh, row_counts=False)
-    publish.publish_marts(wh, aggregates=("dm_trips_by_zone",))
-    return publish.read_mart(wh, "dm_trips_by_zone")
+    return publish.publish_mart(wh, "dm_trips_by_zone")
 
 
 def hourly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,13 +469,13 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What seeding the four dimensions inserted."""
-    wh = _warehouse(spark, data_dir, code_lists=False)
+    wh = _warehouse(spark, data_dir, code_lists=False, facts=False)
     return loads.seed_dimensions(wh, read_lookup(spark, data_dir))
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone dimension after adding the lookup's new codes."""
-    wh = _warehouse(spark, data_dir)
+    wh = _warehouse(spark, data_dir, facts=False)
     loads.insert_if_absent(wh, "dim_location", read_lookup(spark, data_dir))
     return wh.table("dim_location")
 
@@ -519,10 +520,10 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """February 2024 loaded strictly (fails on any broken row), read back."""
+    """February 2024's batch with each row's violation and whether the strict load took it."""
     wh = _warehouse(spark, data_dir, code_lists=False)
     raw = files.select_month(read_raw(spark, data_dir, provenance=True), 2024, 2)
-    return loads.load_month(wh, raw.drop("source_month"), "2024-02", read_lookup(spark, data_dir))
+    return loads.try_load_month(wh, raw.drop("source_month"), "2024-02", read_lookup(spark, data_dir))
 
 
 def load_month_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

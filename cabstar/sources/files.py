@@ -23,9 +23,17 @@ def scan_trips(spark: SparkSession, path: str, provenance: bool = False) -> Data
     """All landed raw trip rows under ``path``, values exactly as landed.
 
     With ``provenance`` the physical file path and the row index inside it
-    are added as ``_file_path`` and ``_row_index``.
+    are added as ``_file_path`` and ``_row_index``. A file that lacks a
+    declared column fails the read; only ``source_file`` may be absent, as
+    in monthly files as published, and is then the file's own name.
     """
     df = spark.read.schema(RAW_TRIP_SCHEMA).parquet(path)
+    held = [set(spark.read.parquet(file).columns) for file in df.inputFiles()]
+    missing = {c for cols in held for c in RAW_TRIP_COLUMNS if c not in cols} - {"source_file"}
+    if missing:
+        raise ValueError(f"landed files under {path} lack the columns {', '.join(sorted(missing))}")
+    if any("source_file" not in cols for cols in held):
+        df = df.withColumn("source_file", F.coalesce("source_file", F.col("_metadata.file_name")))
     if provenance:
         df = df.select(
             *RAW_TRIP_COLUMNS,

@@ -135,7 +135,7 @@ def instant_wall_clock(c: str | Column) -> Column:
 
 def stream_late_rows(spark: SparkSession, landing: str, dims: StarDimensions, output: str,
                      checkpoint: str, lateness: str = "2 hours",
-                     max_files_per_trigger: int | None = 1) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly valid-trip counts with a lateness bound; rows behind the watermark drop.
 
     A window is written once the watermark (latest pickup seen minus
@@ -145,6 +145,8 @@ def stream_late_rows(spark: SparkSession, landing: str, dims: StarDimensions, ou
     reopening it (Spark releases closed windows at the end of every run at
     the latest). Windows still open when the landed files run out are
     written by a later run, once newer files move the watermark past them.
+    All files that have landed since the last run are one delivery and one
+    micro-batch, so how a delivery is split into files makes no difference.
     """
     raw = landed_stream(spark, landing, provenance=False,
                         max_files_per_trigger=max_files_per_trigger)

@@ -64,11 +64,10 @@ class IncrementalHourlyMart:
         return StarDimensions.of(self.wh.spark, self.wh.table("dim_location"))
 
     def exists(self) -> bool:
-        try:
-            self.wh.spark.read.parquet(self.path).schema
-            return True
-        except Exception:
-            return False
+        """Whether a first build was completed; a half-written one has no success marker."""
+        context = self.wh.spark.sparkContext
+        marker = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_SUCCESS")
+        return marker.getFileSystem(context._jsc.hadoopConfiguration()).exists(marker)
 
     def build(self) -> None:
         """Builds the partial sums of every stored month (the starting point)."""
@@ -105,11 +104,12 @@ def incremental_hourly_mart(wh: Warehouse, landing: str, zones: DataFrame,
     """Keeps the hourly mart current while landed files are ingested.
 
     The partial sums are built once from the stored trips; afterwards each
-    ingested month updates only its own partial rows.
+    ingested month updates only its own partial rows. New zones can make
+    stored trips of any month valid, so they cause a new build.
     """
-    seed_dimensions(wh, zones)
+    gained = seed_dimensions(wh, zones).where("dimension = 'dim_location' and rows_inserted > 0")
     inc = IncrementalHourlyMart(wh)
-    if not inc.exists():
+    if not inc.exists() or not gained.isEmpty():
         inc.build()
     ingest_new_files(wh, landing, zones, checkpoint, after_month=inc.update_month)
     return inc.mart()

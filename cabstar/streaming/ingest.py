@@ -2,9 +2,10 @@
 
 The landing folder is read as a file stream with the declared raw schema.
 The stream's checkpoint records which files were taken, so a restarted
-job continues where it stopped; each micro-batch replaces the months of
-its files (static-partition INSERT OVERWRITE), so a replayed batch
-rewrites the same month instead of adding to it.
+job continues where it stopped. A micro-batch only names the months that
+changed: each of them is built from all of its landed files and replaced
+once, so a month may arrive in any number of files and deliveries, and a
+replayed batch rewrites the same month instead of adding to it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from cabstar.functions import file_month
 from cabstar.plans.loads import load_rows, seed_dimensions
 from cabstar.plans.warehouse import Warehouse
 from cabstar.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
-from cabstar.sources.files import FILE_COL, ROW_COL
+from cabstar.sources.files import FILE_COL, ROW_COL, scan_trips
 
 
 def landed_stream(spark: SparkSession, landing: str, provenance: bool = True,
@@ -27,7 +28,9 @@ def landed_stream(spark: SparkSession, landing: str, provenance: bool = True,
     reader = spark.readStream.schema(RAW_TRIP_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(landing)
+    df = reader.parquet(landing).withColumn(
+        "source_file", F.coalesce("source_file", F.col("_metadata.file_name"))
+    )
     if provenance:
         df = df.select(
             *RAW_TRIP_COLUMNS,
@@ -38,9 +41,12 @@ def landed_stream(spark: SparkSession, landing: str, provenance: bool = True,
 
 
 def months_in(batch: DataFrame) -> list[str]:
-    """The file months present in a micro-batch (one per landed file name)."""
-    rows = batch.select(file_month("source_file").alias("m")).distinct().collect()
-    return sorted(r["m"] for r in rows if r["m"])
+    """The file months present in a micro-batch; an error if a file name has none."""
+    rows = batch.select("source_file", file_month("source_file").alias("m")).distinct().collect()
+    unnamed = sorted({str(r["source_file"]) for r in rows if not r["m"]})
+    if unnamed:
+        raise ValueError(f"no month in the name of landed files: {', '.join(unnamed)}")
+    return sorted({r["m"] for r in rows})
 
 
 def run_available(stream: DataFrame, checkpoint: str,
@@ -56,9 +62,9 @@ def run_available(stream: DataFrame, checkpoint: str,
 
 
 def ingest_new_files(wh: Warehouse, landing: str, zones: DataFrame, checkpoint: str,
-                     max_files_per_trigger: int | None = 1,
+                     max_files_per_trigger: int | None = None,
                      after_month: Callable[[str], None] | None = None) -> DataFrame:
-    """Loads each newly landed file once, replacing its month in fact_trip.
+    """Takes up each newly landed file once, rebuilding its month in fact_trip.
 
     Dimensions are seeded first. Broken rows go to the quarantine table
     with their reason. ``after_month`` runs after each month is written
@@ -68,9 +74,9 @@ def ingest_new_files(wh: Warehouse, landing: str, zones: DataFrame, checkpoint:
     wh.ensure_quarantine()
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        landed = scan_trips(wh.spark, landing, provenance=True)
         for month in months_in(batch):
-            rows = batch.where(file_month("source_file") == month)
-            load_rows(wh, rows, month, replace=True)
+            load_rows(wh, landed.where(file_month("source_file") == month), month, replace=True)
             if after_month is not None:
                 after_month(month)
 
