@@ -151,18 +151,20 @@ def test_clusters_cover_every_zone(spark, small_dir):
     assert {r.cluster for r in rows} <= {0, 1, 2}
 
 
-def test_forecast_week_totals_equal_recent_weekly_mean(spark, small_dir):
+def test_forecast_week_totals_equal_the_mean_of_all_stored_weeks(spark, small_dir):
     fact = runs.read_fact(spark, small_dir)
     out = runs.hourly_demand_forecast(spark, small_dir)
     per_zone = {r.pu_location_id: (r.n, r.total) for r in out.groupBy("pu_location_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("expected_trips").alias("total")).collect()}
     assert all(n == 168 for n, _ in per_zone.values())
-    last = max(r.source_month for r in fact.select("source_month").distinct().collect())
+    months = sorted(r.source_month for r in fact.select("source_month").distinct().collect())
+    assert (months[0], months[-1]) == ("2023-11", "2024-01")
+    weeks = 13  # whole weeks from November to the end of January
     enriched = runs.read_enriched(spark, small_dir)
-    origin = F.add_months(F.to_date(F.lit(last + "-01")), 1)
+    origin = F.add_months(F.to_date(F.lit(months[-1] + "-01")), 1)
     hist = enriched.where((F.to_date("tpep_pickup_datetime") < origin)
-                          & (F.to_date("tpep_pickup_datetime") >= F.date_sub(origin, 28)))
+                          & (F.to_date("tpep_pickup_datetime") >= F.date_sub(origin, 7 * weeks)))
     counts = {r.pu_location_id: r["count"] for r in hist.groupBy("pu_location_id").count().collect()}
     assert set(counts) == set(per_zone)
     for z, c in counts.items():
-        assert abs(per_zone[z][1] - c / 4) < 1e-9
+        assert abs(per_zone[z][1] - c / weeks) < 1e-9
