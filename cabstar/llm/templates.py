@@ -26,7 +26,7 @@ DEPTH = 3
 #: Share of a line's tokens, digits aside, that must belong to the template.
 FIXED_SHARE = 0.7
 
-FIELD = re.compile(rb"\S*[0-9]\S*")
+DIGIT = re.compile(rb"[0-9]")
 
 KEPT = StructType([
     StructField("n_lines", LongType()), StructField("n_dropped", LongType()), StructField("kept_text", StringType()),
@@ -39,9 +39,11 @@ def _key(parts: list[bytes]) -> int:
 
 def parsed(line: bytes, depth: int = DEPTH) -> tuple[int, int, list[bytes]] | None:
     """(leaf, shape, tokens) of a line with digit fields as `*`; None below `depth` tokens."""
-    tokens = FIELD.sub(b"*", line).split()
+    tokens = line.split()
     if len(tokens) < depth:
         return None
+    if DIGIT.search(line):
+        tokens = [b"*" if DIGIT.search(token) else token for token in tokens]
     return _key([b"%d" % len(tokens), *tokens[:depth]]), _key(tokens), tokens
 
 
