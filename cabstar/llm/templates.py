@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from cabstar.llm.common import each_text, of_every_copy, text_classes, unpacked, with_texts
+from cabstar.llm.common import each_text, of_every_copy, stored, text_classes, unpacked, with_texts
 
 #: Documents with different texts that must share a template before it is dropped.
 MIN_DOCS = 5
@@ -97,7 +97,9 @@ def without_templates(
     wanted = places.join(busy, "leaf").groupBy("no").agg(F.collect_list("leaf").alias("leaves"))
     chosen = texts.drop("leaves", "copies").join(wanted, "no")
     found = with_texts(docs, id_col, text_col, chosen, "inner").select("packed", "no", "leaves")
-    rows = found.mapInArrow(lines, "no bigint, leaf bigint, shape bigint, tokens array<bigint>").dropDuplicates(["no", "shape"])
+    rows = found.mapInArrow(lines, "no bigint, leaf bigint, shape bigint, tokens array<bigint>")
+    # read several times below; only the first time parses texts
+    rows = stored(rows.dropDuplicates(["no", "shape"]), "lines")
 
     shapes = rows.groupBy("leaf", "shape").agg(F.count("*").alias("docs"), F.first("tokens").alias("tokens"))
     tokens = shapes.select("leaf", "shape", "docs", F.posexplode("tokens").alias("place", "token")).where("token is not null")
@@ -112,6 +114,8 @@ def without_templates(
         .agg(F.bit_xor(part).alias("template"), (F.count("fixed") / F.count("*")).alias("share"))
         .where(F.col("share") >= fixed_share).drop("share")
     )
+    # as a table of its own it joins through a plain exchange, where a line of very many documents can be split
+    templates = stored(templates, "templates")
     used = rows.select("no", "leaf", "shape").join(templates, ["leaf", "shape"])
     recurring = (
         used.select("leaf", "template", "no").distinct().groupBy("leaf", "template").agg(F.count("*").alias("n"))
