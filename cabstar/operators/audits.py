@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstar.functions import file_month
 from cabstar.operators.enrich import valid_trip_rule
-from cabstar.operators.joins import StarDimensions, fits_broadcast, with_label_flag
+from cabstar.operators.joins import StarDimensions, with_label_flag
 from cabstar.operators.normalize import conform_types, known_codes, normalize_columns
 from cabstar.schemas import FACT_TRIP_COLUMNS, RAW_TRIP_COLUMNS
 
 # Salt buckets used to split one group's key list before the final merge.
 KEY_LIST_SALTS = 64
-# Largest number of repeated row hashes broadcast to narrow a duplicate search.
-REPEATED_HASH_BROADCAST = 2_000_000
 
 
 def _hash_key(df: DataFrame, cols: list[str]):
@@ -38,37 +35,27 @@ def rows_that_may_repeat(df: DataFrame, cols: list[str]) -> DataFrame:
     """The rows of ``df`` whose ``cols`` might occur more than once.
 
     A first pass counts a 64-bit hash of ``cols`` per row (16 bytes per row
-    cross the shuffle instead of whole rows). When the repeated hashes fit
-    the broadcast bound, only rows with such a hash are kept, with a
-    broadcast semi-join; otherwise every row is kept. Equal rows always
-    share a hash, so no repeated row is lost; hash collisions only add
-    candidates, which the exact grouping afterwards discards.
+    cross the shuffle instead of whole rows), and only rows whose hash
+    repeats are kept. Equal rows always share a hash, so no repeated row is
+    lost; hash collisions only add candidates, which the exact grouping
+    afterwards discards.
     """
     key = _hash_key(df, cols)
     repeated = (
         df.select(key.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1).select("_h")
     )
-    # kept so the size check and the semi-join share one hash pass; a lost
-    # block is recomputed from its lineage
-    repeated = repeated.persist(StorageLevel.MEMORY_AND_DISK)
-    if not fits_broadcast(repeated, REPEATED_HASH_BROADCAST):
-        repeated.unpersist()
-        return df
-    keyed = df.withColumn("_h", key)
-    return keyed.join(F.broadcast(repeated), "_h", "left_semi").drop("_h")
+    return df.withColumn("_h", key).join(repeated, "_h", "left_semi").drop("_h")
 
 
 def duplicate_trip_rows(raw: DataFrame) -> DataFrame:
     """Distinct raw rows present two or more times, with their number of copies.
 
     Grouping treats NULLs as equal; NaN equals NaN because Spark normalizes
-    NaN in grouping keys. The rows are first narrowed to those whose hash
-    repeats (:func:`rows_that_may_repeat`), and the exact count is
-    partially aggregated per task.
+    NaN in grouping keys. Copies are counted per task before the shuffle.
     """
     return (
-        rows_that_may_repeat(raw, RAW_TRIP_COLUMNS).groupBy(*RAW_TRIP_COLUMNS)
+        raw.groupBy(*RAW_TRIP_COLUMNS)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
@@ -98,8 +85,8 @@ def zone_name_conflicts(zones: DataFrame) -> DataFrame:
 def stored_duplicate_trips(fact: DataFrame) -> DataFrame:
     """Groups of stored trips equal in every column but trip_id, with their keys.
 
-    Copies are counted with a partially aggregated grouped count first, so
-    only groups that really repeat go on. Their key lists are built in two
+    Rows are first narrowed to those that may repeat
+    (:func:`rows_that_may_repeat`). Their key lists are built in two
     stages, per (group, salt) and then merged, so a group holding a large
     share of all rows is collected by many tasks rather than one.
     """

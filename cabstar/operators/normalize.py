@@ -15,12 +15,8 @@ from cabstar.sources.code_lists import (
 )
 from cabstar.sources.files import FILE_COL, ROW_COL
 
-# Bits of a surrogate key given to the row index inside one landed file.
-ROW_BITS = 40
-# Most landed files one key assignment can number (2**23).
-MAX_FILES = 1 << 23
-# Longest file list that is broadcast to the tasks (paths of ~100 bytes).
-FILE_LIST_BROADCAST = 200_000
+# Longest file list that is broadcast to the tasks, at 16 bytes a file.
+FILE_LIST_BROADCAST = 10_000_000
 
 
 def known_codes_filter(vendor: str = "VendorID", ratecode: str = "RatecodeID",
@@ -76,32 +72,36 @@ def loadable_trips(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return conform_types(normalize_columns(filter_known_codes(raw), keep), keep)
 
 
+def file_sizes(landed: DataFrame) -> DataFrame:
+    """Rows of each landed file up to its last one in ``landed``; reads no data column."""
+    return landed.groupBy(FILE_COL).agg((F.max(ROW_COL) + 1).alias("_rows"))
+
+
 def with_surrogate_key(rows: DataFrame, base: int | Column = 0,
                        name: str = "trip_id", files: DataFrame | None = None) -> DataFrame:
     """Adds a unique 64-bit key from each row's position in its landed file.
 
     ``rows`` must carry the ``_file_path`` and ``_row_index`` provenance
-    columns of :func:`cabstar.sources.files.scan_trips`. Files are numbered
-    by their sorted path (a small aggregate of the file list, not of the
-    rows), and the key is ``base + (file_number << 40) + row_index``: unique
-    even for identical rows, and the same whenever the same files are read,
-    however the scan is split. No shuffle of the rows is needed.
-    ``files`` may supply the landed files' paths (a ``_file_path`` column)
-    when ``rows`` is a filtered subset, so the file list does not repeat
-    the filtering. The provenance columns are dropped.
+    columns of :func:`cabstar.sources.files.scan_trips`. Files are laid end to
+    end in the order of their paths, and the key is ``base`` plus the row's
+    place in that sequence: unique even for identical rows, the same whenever
+    the same files are read, however the scan is split, and as dense as the
+    files. The tasks get each file's start by a 64-bit hash of its path, so
+    the rows are not shuffled. ``files`` may supply the landed files'
+    provenance columns when ``rows`` is a filtered subset, so the file list
+    does not repeat the filtering. The provenance columns are dropped.
     """
-    source = rows if files is None else files
-    files = source.select(FILE_COL).distinct()
-    files = files.withColumn(
-        "_file_no", (F.row_number().over(Window.orderBy(FILE_COL)) - 1).cast("long")
+    earlier = Window.orderBy(FILE_COL).rowsBetween(Window.unboundedPreceding, -1)
+    starts = file_sizes(rows if files is None else files).select(
+        F.xxhash64(FILE_COL).alias("_file"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")
     )
-    files = files.withColumn(
-        "_file_no",
-        F.when(F.col("_file_no") < MAX_FILES, F.col("_file_no")).otherwise(
-            F.raise_error(F.lit("too many landed files for one key assignment"))
-        ),
+    starts = starts.groupBy("_file").agg(
+        F.when(F.count("*") == 1, F.min("_start"))
+        .otherwise(F.raise_error(F.lit("two landed files have paths with the same hash"))).alias("_start")
     )
     base_col = base if isinstance(base, Column) else F.lit(base).cast("long")
-    keyed = rows.join(broadcast_if_small(files, FILE_LIST_BROADCAST), FILE_COL)
-    key = base_col + F.shiftleft(F.col("_file_no"), ROW_BITS) + F.col(ROW_COL)
-    return keyed.withColumn(name, key.cast("long")).drop(FILE_COL, ROW_COL, "_file_no")
+    keyed = rows.withColumn("_file", F.xxhash64(FILE_COL)).join(
+        broadcast_if_small(starts, FILE_LIST_BROADCAST), "_file"
+    )
+    key = base_col + F.col("_start") + F.col(ROW_COL)
+    return keyed.withColumn(name, key.cast("long")).drop(FILE_COL, ROW_COL, "_file", "_start")

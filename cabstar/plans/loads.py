@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.operators.joins import broadcast_if_small, fits_broadcast
-from cabstar.operators.normalize import known_codes, loadable_trips, with_surrogate_key
+from cabstar.operators.normalize import file_sizes, known_codes, loadable_trips, with_surrogate_key
 from cabstar.plans.warehouse import QUARANTINE_COLUMNS, Warehouse, check_month
 from cabstar.schemas import FACT_TRIP_COLUMNS, RAW_TRIP_COLUMNS, TRIP_COLUMNS
 from cabstar.sources.code_lists import code_dimensions
@@ -194,8 +194,8 @@ def keyed_facts(rows: DataFrame, month: str | Column, base: int,
                 files: DataFrame | None = None) -> DataFrame:
     """Normalized, typed and keyed fact rows from raw rows carrying provenance.
 
-    ``files`` may name the landed files (``_file_path``) when ``rows`` is a
-    filtered part of them.
+    ``files`` may hold the landed files' provenance columns when ``rows`` is
+    a filtered part of them.
     """
     month_col = month if isinstance(month, Column) else F.lit(month)
     carried = [c for c in ("source_month",) if c in rows.columns]
@@ -204,6 +204,11 @@ def keyed_facts(rows: DataFrame, month: str | Column, base: int,
     return keyed.withColumn("source_month", month_col).select(*FACT_TRIP_COLUMNS)
 
 
+def keys_for(wh: Warehouse, raw: DataFrame) -> int:
+    """The first of enough unused trip_ids for every landed row."""
+    return wh.reserve_trip_ids(file_sizes(raw).agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0])
+
+
 def load_month(wh: Warehouse, raw_month: DataFrame, month: str,
                zones: DataFrame) -> DataFrame:
     """Strict load of one landed month: validate everything, then append.
@@ -215,7 +220,7 @@ def load_month(wh: Warehouse, raw_month: DataFrame, month: str,
     rows read back.
     """
     seed_dimensions(wh, zones)
-    base = wh.next_trip_id()
+    base = keys_for(wh, raw_month)
     _append_checked(wh, month_batch(raw_month, month, base), month)
     stored = wh.table("fact_trip")
     return stored.where((F.col("source_month") == month) & (F.col("trip_id") >= base))
@@ -223,7 +228,7 @@ def load_month(wh: Warehouse, raw_month: DataFrame, month: str,
 
 def month_batch(raw_month: DataFrame, month: str, base: int) -> DataFrame:
     """One landed month's loadable rows, typed and keyed from ``base`` on."""
-    return keyed_facts(raw_month, check_month(month), base, files=raw_month.select(FILE_COL))
+    return keyed_facts(raw_month, check_month(month), base, files=raw_month.select(FILE_COL, ROW_COL))
 
 
 def try_load_month(wh: Warehouse, raw_month: DataFrame, month: str, zones: DataFrame) -> DataFrame:
@@ -234,7 +239,7 @@ def try_load_month(wh: Warehouse, raw_month: DataFrame, month: str, zones: DataF
     went through, false on all when it was refused and nothing was written.
     """
     seed_dimensions(wh, zones)
-    batch = month_batch(raw_month, month, wh.next_trip_id())
+    batch = month_batch(raw_month, month, keys_for(wh, raw_month))
     try:
         _append_checked(wh, batch, month)
         appended = True
@@ -251,7 +256,7 @@ def _append_checked(wh: Warehouse, batch: DataFrame, month: str) -> None:
     """Appends a batch that breaks no constraint; otherwise raises and writes nothing."""
     counts = enforce_constraints(batch, wh.table("dim_location"))
     log.info("month %s: %d loadable rows passed validation", month, counts["rows"])
-    wh.append("fact_trip", batch)
+    wh.append("fact_trip", batch, [month])
     log.info("month %s: %d rows appended to %s", month, counts["rows"], wh.name("fact_trip"))
     wh.spark.catalog.refreshTable(wh.name("fact_trip"))
 
@@ -275,16 +280,16 @@ def load_rows(wh: Warehouse, raw: DataFrame, month: str, replace: bool) -> None:
     """
     check_month(month)
     wh.ensure_quarantine()
-    base = wh.next_trip_id()
+    base = keys_for(wh, raw)
     classified = quarantine_reason(wh.table("dim_location"), raw)
     bad = classified.where(F.col("reason").isNotNull())
     good = classified.where(F.col("reason").isNull()).drop("reason")
     wh.replace_month("quarantine", month, bad.select(*RAW_TRIP_COLUMNS, "reason"))
-    facts = keyed_facts(good, month, base, files=raw.select(FILE_COL))
+    facts = keyed_facts(good, month, base, files=raw.select(FILE_COL, ROW_COL))
     if replace:
         wh.replace_month("fact_trip", month, facts)
     else:
-        wh.append("fact_trip", facts)
+        wh.append("fact_trip", facts, [month])
     for t in ("fact_trip", "quarantine"):
         wh.spark.catalog.refreshTable(wh.name(t))
 
@@ -307,9 +312,10 @@ def append_facts(wh: Warehouse, raw: DataFrame) -> DataFrame:
 
     ``raw`` carries ``source_month`` and provenance. Returns fact_trip read back.
     """
-    base = wh.next_trip_id()
-    facts = keyed_facts(raw, F.col("source_month"), base, files=raw.select(FILE_COL))
-    wh.append("fact_trip", facts)
+    base = keys_for(wh, raw)
+    facts = keyed_facts(raw, F.col("source_month"), base, files=raw.select(FILE_COL, ROW_COL))
+    months = [r[0] for r in raw.select("source_month").distinct().collect() if r[0]]
+    wh.append("fact_trip", facts, months)
     wh.spark.catalog.refreshTable(wh.name("fact_trip"))
     return wh.table("fact_trip")
 

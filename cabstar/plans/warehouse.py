@@ -4,8 +4,12 @@ The files under the warehouse root are the source of truth; the catalog
 entries are external tables over them and are recreated idempotently, so
 a restarted job (with a fresh in-memory catalog) finds every table and
 partition again. ``fact_trip`` is partitioned by ``source_month`` so a
-month can be replaced atomically with a static-partition INSERT OVERWRITE
-and read with partition pruning.
+month can be replaced on its own and read with partition pruning.
+
+A warehouse may start from an archive of trips, which is read in place:
+``fact_trip`` is then a view of the archive and of ``fact_trip_loads``, the
+months loaded since. A month is read from one of them only, from the loads as
+soon as they hold it.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cabstar.schemas import (
     BASE_TABLES,
@@ -27,7 +32,7 @@ from cabstar.sources.code_lists import code_dimensions
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _MONTH = re.compile(r"^\d{4}-\d{2}$")
 
-PARTITIONED = {"fact_trip": "source_month", "quarantine": "source_month"}
+PARTITIONED = dict.fromkeys(["fact_trip", "fact_trip_loads", "quarantine"], "source_month")
 
 QUARANTINE_COLUMNS = [f.name for f in RAW_TRIP_SCHEMA.fields] + ["reason", "source_month"]
 
@@ -51,8 +56,10 @@ def _ddl(schema) -> str:
 class Warehouse:
     """Base tables, quarantine and marts of one star schema."""
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "public"):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = "public",
+                 archive: str | None = None):
         self.spark = spark
+        self.archive = archive
         self.root = root.rstrip("/")
         self.namespace = _ident(namespace)
 
@@ -66,6 +73,28 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def _written(self, table: str) -> str:
+        """The table that takes the rows written to ``table``."""
+        return self.name("fact_trip_loads" if self.archive and table == "fact_trip" else table)
+
+    def _loaded_months(self) -> set[str]:
+        rows = self.spark.sql(f"SHOW PARTITIONS {self._written('fact_trip')}").collect()
+        return {r["partition"].partition("=")[2] for r in rows}
+
+    def _archived(self) -> DataFrame:
+        return self.spark.read.schema(BASE_TABLES["fact_trip"]).parquet(self.archive)
+
+    def _show_trips(self) -> None:
+        """Points the ``fact_trip`` view to the loads for every month they hold."""
+        cols = ", ".join(FACT_TRIP_COLUMNS)
+        months = ", ".join(f"'{m}'" for m in sorted(self._loaded_months()))
+        rest = f"WHERE source_month IS NULL OR source_month NOT IN ({months})" if months else ""
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name('fact_trip')} AS "
+            f"SELECT {cols} FROM {self.name('fact_trip_archive')} {rest} "
+            f"UNION ALL SELECT {cols} FROM {self._written('fact_trip')}"
+        )
+
     def _register(self, table: str, schema) -> None:
         if self.spark.catalog.tableExists(self.name(table)):
             return
@@ -89,7 +118,13 @@ class Warehouse:
         if not self.spark.catalog.databaseExists(self.namespace):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}")
         for table, schema in BASE_TABLES.items():
-            self._register(table, schema)
+            self._register(self._written(table).partition(".")[2], schema)
+        if self.archive:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name('fact_trip_archive')} "
+                f"({_ddl(BASE_TABLES['fact_trip'])}) USING parquet LOCATION '{self.archive}'"
+            )
+            self._show_trips()
 
     def create_tables(self) -> DataFrame:
         """Creates any missing base table and lists every table's columns.
@@ -134,10 +169,25 @@ class Warehouse:
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} SELECT * FROM {view}")
         self.spark.catalog.dropTempView(view)
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Appends rows; partitioned tables take each row's own partition value."""
+    def append(self, table: str, df: DataFrame, months: list[str] | None = None) -> None:
+        """Appends rows; partitioned tables take each row's own partition value.
+
+        ``months`` may name the months of appended trips, which are otherwise
+        looked up. One that is still in the archive is first copied from there.
+        """
         cols = [f.name for f in self.table(table).schema.fields]
-        df.select(*cols).write.insertInto(self.name(table))
+        rows = df.select(*cols)
+        archived = self.archive and table == "fact_trip"
+        if archived:
+            if months is None:
+                months = [r[0] for r in rows.select("source_month").distinct().collect() if r[0]]
+            for month in sorted(set(months) - self._loaded_months()):
+                held = self._archived().where(F.col("source_month") == month)
+                if not held.isEmpty():
+                    self.replace_month(table, month, held)
+        rows.write.insertInto(self._written(table))
+        if archived:
+            self._show_trips()
 
     def replace_month(self, table: str, month: str, df: DataFrame) -> None:
         """Replaces one ``source_month`` partition with ``df``'s rows.
@@ -159,27 +209,40 @@ class Warehouse:
         session.conf.set(mode, "dynamic" if value else "static")
         try:
             session.sql(
-                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION {target} SELECT *{value} FROM {view}"
+                f"INSERT OVERWRITE TABLE {self._written(table)} PARTITION {target} SELECT *{value} FROM {view}"
             )
+            if self.archive and table == "fact_trip":
+                # an emptied month keeps its partition, or the archive's rows would show again
+                self.spark.sql(
+                    f"ALTER TABLE {self._written(table)} ADD IF NOT EXISTS PARTITION (source_month = '{month}')"
+                )
+                self._show_trips()
         finally:
             session.conf.set(mode, before)
             session.catalog.dropTempView(view)
 
-    def next_trip_id(self) -> int:
-        """One more than the largest stored trip_id (1 for an empty table)."""
-        top = self.table("fact_trip").agg(F.max("trip_id")).first()[0]
-        return 1 if top is None else int(top) + 1
+    def reserve_trip_ids(self, number: int) -> int:
+        """Sets ``number`` consecutive trip_ids aside for one load and returns the first.
+
+        The next free key is kept in the small table ``trip_keys``; the stored
+        trips are only searched for it before the first load. A load that fails
+        leaves its keys unused. Loads of one warehouse run one after another.
+        """
+        self._register("trip_keys", StructType([StructField("next_trip_id", LongType())]))
+        base = self.table("trip_keys").agg(F.max("next_trip_id")).first()[0]
+        if base is None:
+            base = (self.table("fact_trip").agg(F.max("trip_id")).first()[0] or 0) + 1
+        self.spark.sql(f"INSERT INTO {self.name('trip_keys')} VALUES ({base + number})")
+        return base
 
     # ------------------------------------------------------------ bootstrap
     @classmethod
     def adopt(cls, spark: SparkSession, root: str, namespace: str,
-              fact_trip: DataFrame | None = None,
+              archive: str | None = None,
               dim_location: DataFrame | None = None) -> "Warehouse":
-        """A warehouse at ``root`` whose stored tables start as the given frames."""
-        wh = cls(spark, root, namespace)
+        """A warehouse at ``root`` that starts from stored trips, read in place, and zones."""
+        wh = cls(spark, root, namespace, archive)
         wh.ensure_tables()
-        if fact_trip is not None:
-            wh.overwrite_table("fact_trip", fact_trip.select(*FACT_TRIP_COLUMNS))
         if dim_location is not None:
             wh.overwrite_table("dim_location", dim_location)
         return wh

@@ -95,12 +95,12 @@ def _reading_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _warehouse(spark: SparkSession, data_dir: str, code_lists: bool = True,
                facts: bool = True) -> Warehouse:
-    """A fresh warehouse whose stored tables start as the folder's fact_trip (unless
-    ``facts`` is False) and dim_location, with the code dimensions seeded unless
+    """A fresh warehouse that starts from the folder's fact_trip, read in place (unless
+    ``facts`` is False), and a copy of its dim_location, with the code dimensions seeded unless
     ``code_lists`` is False."""
     root = new_run_folder(spark, "warehouse")
     ns = f"cabstar_{uuid.uuid4().hex[:10]}"
-    wh = Warehouse.adopt(spark, root, ns, read_fact(spark, data_dir) if facts else None,
+    wh = Warehouse.adopt(spark, root, ns, _path(data_dir, "fact_trip") if facts else None,
                          read_dim_location(spark, data_dir))
     if code_lists:
         for table, rows in wh.code_dimension_frames().items():
