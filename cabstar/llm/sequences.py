@@ -12,8 +12,11 @@ from __future__ import annotations
 import base64
 import os
 import re
+import sys
 import uuid
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -58,13 +61,22 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.LIMIT:
             self.clear()
-        ids = self[piece] = np.array(self.tokens.encode_ordinary(piece), "<u2").tobytes()
-        return ids
+        ids = array("H", self.tokens.encode_ordinary(piece))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        self[piece] = ids.tobytes()
+        return self[piece]
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, PIECE.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(ranks: bytes) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so its memory of pieces stays warm."""
+    return Encoder(ranks)
+
+
 def _mix(values: np.ndarray, key: int) -> np.ndarray:
     values = (values + np.uint64(key)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
@@ -92,7 +104,7 @@ def packed_sequences(docs: DataFrame, ranks: bytes, id_col: str, text_col: str,
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, place = Encoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, place = shared_encoder(shared.value), TaskContext.get().partitionId(), 0
         end, size = np.array([END], "<u2").tobytes(), 2 * length
         waiting, inside, ready = bytearray(), [], []
 
