@@ -79,6 +79,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         x = nxt
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("pagerank"))
 
