@@ -3,17 +3,15 @@
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``),
 quantiles its mergeable quantile summaries (``percentile_approx``); both
 are partial aggregates merged after the shuffle, so a hot group never
-gathers its rows in one place. Heavy hitters use a Misra-Gries summary
-per partition whose counters are then summed; sampling is a hash of the
-trip key, so it is reproducible without depending on partitioning.
+gathers its rows in one place. Heavy hitters use its frequent-items sketch
+(``approx_top_k``); sampling is a hash of the trip key, so it is reproducible
+without depending on partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,51 +64,25 @@ def duration_quantiles_by_hour(enriched: DataFrame) -> DataFrame:
                            {"duration_p50": 0.5, "duration_p95": 0.95})
 
 
-def heavy_hitters(df: DataFrame, column: str, k: int = 400) -> DataFrame:
-    """Misra-Gries counters per partition, summed per value.
-
-    Every task keeps at most ``k`` counters while streaming its Arrow
-    batches, so its memory is bounded by ``k`` whatever the data. The
-    summed counter of a value underestimates its true count by at most
-    N/(k+1), N the total row count. Returns (value, count_estimate).
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def prune(counts: pd.Series) -> pd.Series:
-            # keep at most k counters: subtract the (k+1)-th largest from all
-            if len(counts) <= k:
-                return counts
-            cut = np.partition(counts.to_numpy(), len(counts) - (k + 1))[len(counts) - (k + 1)]
-            kept = counts - cut
-            return kept[kept > 0]
-
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf[column].value_counts(dropna=False)
-            summary = prune(summary.add(batch, fill_value=0).astype("int64"))
-        yield pd.DataFrame({"value": summary.index.astype("float64"),
-                            "counter": summary.to_numpy(dtype="int64")})
-
-    partial = df.select(F.col(column).cast("double").alias(column)).mapInPandas(
-        summarize, "value double, counter long"
-    )
-    return partial.groupBy("value").agg(F.sum("counter").alias("count_estimate"))
-
-
 def approx_top_zones(raw: DataFrame, support: float = 0.02, error: float = 0.005) -> DataFrame:
     """Pickup zone codes holding at least ``support`` of all rows, with estimates.
 
-    The summary keeps enough counters that each estimate is within
-    ``error`` * N of the exact count. Codes are reported when their
-    estimate reaches ``support - error``: every code at or above
-    ``support`` is then reported and none below ``support - 2*error``.
+    One aggregate keeps a bounded frequent-items sketch, with enough counters
+    that each estimate is within ``error`` * N of the exact count, and counts the
+    rows N beside it. Codes are reported when their estimate reaches
+    ``support - error``: every code at or above ``support`` is then reported and
+    none below ``support - 2*error``.
     """
-    k = int(np.ceil(2.0 / error))
-    n = raw.count()
-    hh = heavy_hitters(raw, "PULocationID", k)
+    least = support - error
+    most = math.ceil(1 / (least - error))  # no more codes can be that frequent
+    tracked = max(most, math.ceil(8 / error))
+    found = raw.agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(PULocationID, {most}, {tracked})").alias("top")
+    )
     return (
-        hh.where(F.col("count_estimate") >= F.lit((support - error) * n))
-        .select(F.col("value").cast("int").alias("PULocationID"), "count_estimate")
+        found.select("n", F.inline("top"))
+        .where(F.col("count") >= F.lit(least) * F.col("n"))
+        .select(F.col("item").cast("int").alias("PULocationID"), F.col("count").alias("count_estimate"))
         .orderBy(F.desc("count_estimate"), "PULocationID")
     )
 
