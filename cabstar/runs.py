@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.operators import audits, enrich, graph, marts, models, quality, sketches
+from cabstar.operators import audits, enrich, graph, marts, models, quality, sketches, traffic
 from cabstar.operators.joins import StarDimensions
 from cabstar.operators.normalize import (
     conform_types as conform,
@@ -315,6 +315,16 @@ def airport_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.airport_trips_by_hour(read_fct(spark, data_dir))
 
 
+def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips on the road at once in each clock hour, to judge the fleet needed."""
+    return traffic.trips_in_progress(read_enriched(spark, data_dir))
+
+
+def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips that cost far more or less than usual on their route."""
+    return traffic.route_fare_outliers(read_enriched(spark, data_dir))
+
+
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and estimated distinct zone pairs per pickup date."""
     return sketches.approx_distinct_routes(read_enriched(spark, data_dir))
