@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from cabstar.schemas import (
     BASE_TABLES,
@@ -155,6 +155,10 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}")
         self._register("quarantine", schema)
 
+    def ensure_zone_versions(self) -> None:
+        """Creates the table of zone labels over time if it is missing."""
+        self._register("zone_versions", StructType([*BASE_TABLES["dim_location"].fields, StructField("valid_from", DateType())]))
+
     # ------------------------------------------------------------ writes
     def _view(self, df: DataFrame, stem: str) -> str:
         """A temporary view of ``df`` under a name no other call uses."""

@@ -25,7 +25,7 @@ from cabstar.operators.normalize import (
     normalize_columns as normalize,
     with_surrogate_key,
 )
-from cabstar.plans import loads, monthly, publish
+from cabstar.plans import history, loads, monthly, publish
 from cabstar.plans.warehouse import Warehouse
 from cabstar.plans.workspace import new_run_folder
 from cabstar.schemas import DIM_LOCATION_SCHEMA, FACT_TRIP_SCHEMA, RAW_TRIP_COLUMNS
@@ -490,6 +490,12 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("dim_location")
 
 
+def zone_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone dimension with its earlier labels, after the lookup's changes of March 2024."""
+    wh = _warehouse(spark, data_dir, code_lists=False, facts=False)
+    return history.update_zone_history(wh, read_lookup(spark, data_dir), "2024-03-01")
+
+
 def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after appending every landed file's loadable rows."""
     wh = _warehouse(spark, data_dir)
