@@ -69,8 +69,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token sequences in training order."""
-    return sequences.in_training_order(read(spark, data_dir, "documents"))
+    """All documents as token sequences in training order, written as binary shards."""
+    return sequences.in_shards(read(spark, data_dir, "documents"))
 
 
 URL_RULES = [

@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from cabstar.llm.common import stored
+from cabstar.plans.workspace import new_run_folder
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
 #: Where documents end, and what fills up the last sequence of a task; free in the 50,256-rank vocabularies.
 END = 50256
 KEY = 42
+IDS = pa.list_(pa.int64())
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -156,7 +158,8 @@ def in_training_order(
     count = parts.agg(F.sum("n")).first()[0] or 0
     offsets = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("offset"))
     slot = F.arrow_udf(lambda index: pa.array(shuffled(index.to_numpy(zero_copy_only=False), count, key)), LongType())
-    placed = packs.join(offsets, "part").select(slot(F.col("offset") + F.col("place")).alias("slot"), "doc_ids", "tokens")
+    # one row for each packing task; without the hint all sequences may be shuffled for this join as well
+    placed = packs.join(F.broadcast(offsets), "part").select(slot(F.col("offset") + F.col("place")).alias("slot"), "doc_ids", "tokens")
     shard = F.floor(F.col("slot") / per_shard).cast("int")
     return (
         placed.select("slot", shard.alias("shard"), "doc_ids", "tokens")
@@ -169,11 +172,12 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
 
     folder: a path or URI every executor can write to. A file gets its final
     name only when complete, so a repeated task does no harm. Returns, when
-    evaluated, (shard, path, sequences, first_slot, sha256) per file.
+    evaluated, (shard, path, sequences, first_slot, sha256, doc_ids) per file;
+    doc_ids has one list for each sequence.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest, count, shard, first = sha256(), 0, None, None
+        digest, count, shard, first, inside = sha256(), 0, None, None, []
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
         draft = f"{root}/.{uuid.uuid4().hex}"
@@ -185,17 +189,19 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
                 if batch.num_rows and shard is None:
                     shard, first = batch.column("shard")[0].as_py(), batch.column("slot")[0].as_py()
                 count += batch.num_rows
+                inside.append(batch.column("doc_ids").cast(IDS))
         if shard is None:
             store.delete_file(draft)
             return
         path = f"{root}/shard-{shard:06d}.bin"
         store.move(draft, path)
-        yield pa.RecordBatch.from_pylist(
-            [{"shard": shard, "path": path, "sequences": count, "first_slot": first, "sha256": digest.hexdigest()}],
-            pa.schema([("shard", pa.int32()), ("path", pa.string()), ("sequences", pa.int64()), ("first_slot", pa.int64()), ("sha256", pa.string())]),
-        )
+        every = pa.ListArray.from_arrays(pa.array([0, count], pa.int32()), pa.concat_arrays(inside))
+        facts = {"shard": pa.array([shard], pa.int32()), "path": [path], "sequences": [count], "first_slot": [first], "sha256": [digest.hexdigest()]}
+        yield pa.RecordBatch.from_pydict(facts | {"doc_ids": every})
 
-    return ordered.mapInArrow(write, "shard int, path string, sequences bigint, first_slot bigint, sha256 string")
+    return ordered.mapInArrow(
+        write, "shard int, path string, sequences bigint, first_slot bigint, sha256 string, doc_ids array<array<bigint>>"
+    )
 
 
 def read_from(folder: str, slot: int, length: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES) -> Iterator[np.ndarray]:
@@ -209,3 +215,35 @@ def read_from(folder: str, slot: int, length: int = SEQUENCE_TOKENS, per_shard:
                 slot += 1
         if slot % per_shard:
             return
+
+
+def in_shards(
+    docs: DataFrame, folder: str | None = None, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
+    length: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES, key: int = KEY,
+) -> DataFrame:
+    """Write all documents as binary shards, and return the sequences as the shards hold them.
+
+    The files are complete when this returns. folder: as for `write_shards`;
+    by default a new one under the session's shared folder. Returns the
+    columns and partitions of `in_training_order`, and the path of the file.
+    """
+    folder = folder or new_run_folder(docs.sparkSession, "shards")
+    ordered = in_training_order(docs, tokenizer_file, id_col, text_col, length, per_shard, key)
+    files = stored(write_shards(ordered, folder), "shard-list")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, path, first, inside in zip(*(batch.column(c) for c in ("shard", "path", "first_slot", "doc_ids")), strict=True):
+                tokens = read_from(folder, first.as_py(), length, per_shard)
+                for start in range(0, len(inside), 500):
+                    ids = inside.values.slice(start, 500)
+                    yield pa.RecordBatch.from_pydict({
+                        "slot": pa.array(range(first.as_py() + start, first.as_py() + start + len(ids)), pa.int64()),
+                        "shard": pa.repeat(shard, len(ids)), "doc_ids": ids,
+                        "tokens": pa.array([next(tokens).tobytes() for _ in range(len(ids))], pa.binary()),
+                        "path": pa.repeat(path, len(ids)),
+                    })
+
+    return files.repartitionById(max(1, files.count()), "shard").mapInArrow(
+        read, "slot bigint, shard int, doc_ids array<bigint>, tokens binary, path string"
+    )

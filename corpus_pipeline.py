@@ -35,8 +35,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def token_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents as token sequences in training order."""
-    return sequences.in_training_order(docs)
+    """The documents as token sequences in training order, written as binary shards."""
+    return sequences.in_shards(docs)
 
 
 STAGES = [

@@ -8,7 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cabstar.llm import contamination, mixing, sequences, toxicity
+import corpus_pipeline
+from cabstar.llm import contamination, jobs, mixing, sequences, toxicity
 
 SCHEMA = "doc_id bigint, text string, source string, score double"
 
@@ -190,3 +191,26 @@ def test_shards_give_back_every_document(spark, scratch_dir):
     want = Counter(t or "" for t in texts)
     assert {t: n for t, n in found.items() if t} == {t: n for t, n in want.items() if t}
     assert sequences.in_training_order(docs.limit(0)).count() == 0
+
+
+def test_job_and_last_stage_write_shards(spark, scratch_dir):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 900)), "", None) for i in range(40)] + [(None, None, None, None)], SCHEMA)
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    for rows in (jobs.training_sequences(spark, scratch_dir), corpus_pipeline.STAGES[-1][1](spark, docs, scratch_dir)):
+        got = rows.orderBy("slot").collect()
+        assert [r.slot for r in got] == list(range(len(got))) and {d for r in got for d in r.doc_ids} == {None, *range(40)}
+        with open(got[0].path, "rb") as file:
+            assert file.read() == b"".join(bytes(r.tokens) for r in got)
+
+
+def test_shards_are_written_before_their_rows_are_read(spark, scratch_dir):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 50)), "", None) for i in range(60)], SCHEMA)
+    rows = sequences.in_shards(docs, f"file://{scratch_dir}/shards", length=32, per_shard=16)
+    written = [x.tobytes() for x in sequences.read_from(f"file://{scratch_dir}/shards", 0, length=32, per_shard=16)]
+    plain = {r.slot: (r.doc_ids, bytes(r.tokens)) for r in sequences.in_training_order(docs, length=32, per_shard=16).collect()}
+    got = rows.collect()
+    assert len(written) > 32 and [bytes(r.tokens) for r in got] == written
+    assert {r.slot: (r.doc_ids, bytes(r.tokens)) for r in got} == plain
+    assert sequences.in_shards(docs.limit(0)).count() == 0
