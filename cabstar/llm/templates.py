@@ -1,8 +1,10 @@
 """Removing lines that follow a template many documents share.
 
 A fixed-depth tree sorts lines by their number of tokens and their leading
-tokens. Within a leaf, a token is part of the template where enough documents
-have it at that place; tokens with digits and all others are variable fields.
+tokens. Within a leaf, a token is part of a line's template where a large share
+of the documents with that template have it; tokens with digits and all others
+are variable fields. As that is a share, the values of a field stay values
+however large the corpus grows.
 Lines whose template recurs across documents are dropped.
 """
 
@@ -25,6 +27,8 @@ MIN_DOCS = 5
 DEPTH = 3
 #: Share of a line's tokens, digits aside, that must belong to the template.
 FIXED_SHARE = 0.7
+#: Share of a template's documents that have each of its tokens; what fewer have is a field's value.
+COMMON_SHARE = 0.5
 
 DIGIT = re.compile(rb"[0-9]")
 
@@ -103,16 +107,16 @@ def without_templates(
 
     shapes = rows.groupBy("leaf", "shape").agg(F.count("*").alias("docs"), F.first("tokens").alias("tokens"))
     tokens = shapes.select("leaf", "shape", "docs", F.posexplode("tokens").alias("place", "token")).where("token is not null")
-    fixed = (
-        tokens.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("n"))
-        .where(F.col("n") >= min_docs).drop("n")
+    common = tokens.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs)
+    lines_tokens = (
+        tokens.join(common, ["leaf", "place", "token"], "left").groupBy("leaf", "shape")
+        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.xxhash64("place", "token").alias("part"))), asc=False).alias("parts"))
     )
-    marked = tokens.join(fixed.withColumn("fixed", F.lit(True)), ["leaf", "place", "token"], "left")
-    part = F.when(F.col("fixed"), F.xxhash64("place", "token"))
-    templates = (
-        marked.groupBy("leaf", "shape")
-        .agg(F.bit_xor(part).alias("template"), (F.count("fixed") / F.count("*")).alias("share"))
-        .where(F.col("share") >= fixed_share).drop("share")
+    # so many of a template's tokens are fixed that the one at this rank tells how many documents have the template
+    size = F.get("parts", F.ceil(F.size("parts") * fixed_share - 1e-9).cast("int") - 1)["n"]
+    fixed = F.filter("parts", lambda p: (p["n"] >= min_docs) & (p["n"] >= F.col("size") * COMMON_SHARE))
+    templates = lines_tokens.withColumn("size", size).where(F.col("size") >= min_docs).select(
+        "leaf", "shape", F.aggregate(fixed, F.lit(0).cast("long"), lambda key, p: key.bitwiseXOR(p["part"])).alias("template")
     )
     # as a table of its own it joins through a plain exchange, where a line of very many documents can be split
     templates = stored(templates, "templates")
