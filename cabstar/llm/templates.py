@@ -42,9 +42,9 @@ def _key(parts: list[bytes]) -> int:
 
 
 def parsed(line: bytes, depth: int = DEPTH) -> tuple[int, int, list[bytes]] | None:
-    """(leaf, shape, tokens) of a line with digit fields as `*`; None below `depth` tokens."""
+    """(leaf, shape, tokens) of a line with digit fields as `*`; None for a blank line."""
     tokens = line.split()
-    if len(tokens) < depth:
+    if not tokens:
         return None
     if DIGIT.search(line):
         tokens = [b"*" if DIGIT.search(token) else token for token in tokens]
@@ -63,8 +63,9 @@ def without_templates(
 
     Returns one row per input row: doc_id, n_lines, n_dropped and kept_text
     (the other lines, unchanged and in order). NULL and empty texts have no
-    lines. Lines with fewer than `depth` tokens always stay. Documents with
-    exactly the same text count once, so copies of a page are no template.
+    lines, and blank lines always stay. Lines with fewer than `depth` tokens
+    must agree in all of them, digit fields aside. Documents with exactly
+    the same text count once, so copies of a page are no template.
     """
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,6 +119,9 @@ def without_templates(
     templates = lines_tokens.withColumn("size", size).where(F.col("size") >= min_docs).select(
         "leaf", "shape", F.aggregate(fixed, F.lit(0).cast("long"), lambda key, p: key.bitwiseXOR(p["part"])).alias("template")
     )
+    # lines of digit fields only: their shape is the template
+    fields_only = shapes.where(F.forall("tokens", lambda t: t.isNull())).select("leaf", "shape", F.lit(0).cast("long").alias("template"))
+    templates = templates.unionByName(fields_only)
     # as a table of its own it joins through a plain exchange, where a line of very many documents can be split
     templates = stored(templates, "templates")
     used = rows.select("no", "leaf", "shape").join(templates, ["leaf", "shape"])

@@ -60,7 +60,7 @@ def test_template_lines_go_and_others_stay(spark):
     docs = [(i, t, "") for i, t in texts.items()] + [(50 + i, copied, "") for i in range(9)] + [(90, None, None), (None, "", None)]
     got = {r.doc_id: r for r in templates.without_templates(spark.createDataFrame(docs, SCHEMA)).collect()}
     for i in own:
-        assert got[i].kept_text == "\n".join([*own[i], "ok then"]) and (got[i].n_lines, got[i].n_dropped) == (5, 2)
+        assert got[i].kept_text == "\n".join(own[i]) and (got[i].n_lines, got[i].n_dropped) == (5, 3)
     assert all(got[50 + i].kept_text == copied for i in range(9))
     assert (got[90].n_lines, got[90].kept_text, got[None].n_dropped) == (0, "", 0)
     assert templates.without_templates(spark.createDataFrame([], SCHEMA)).count() == 0
