@@ -3,7 +3,8 @@
 Each source is cut into blocks of equal size. Block j of a source with weight
 w may start at slot j / w and must be done by slot (j + 1) / w; taking the
 block with the earliest deadline at every slot keeps each source within one
-block of its target at any point of the mix.
+block of its target at any point of the mix. A source's blocks are cut from its
+documents repeated without end, so they are full however small the source is.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ def mixed(
     name are left out on purpose. By default all sources take part, the
     smaller ones somewhat above their size. No document of a named source is
     dropped: where a source is too small for its weight its documents appear
-    again with the next epoch. A NULL source counts as the source "", and
+    again with the next epoch, up to that weight. A NULL source counts as the source "", and
     NULL or empty texts as one character. No rows in, no rows out.
     """
     source = F.coalesce(F.col(source_col), F.lit(""))
@@ -93,15 +94,22 @@ def mixed(
     totals = {r["_source"]: r["size"] for r in sizes.groupBy("_source").agg(F.sum("size").alias("size")).collect()}
     block_size = max(1, -(-sum(totals.values()) // blocks))
     wanted = {s: weights[s] if weights else n**FLATTEN for s, n in totals.items()}
-    counts = {s: -(-n // block_size) for s, n in totals.items()}
-    slots = docs.sparkSession.createDataFrame(
-        schedule(counts, wanted) if counts else [], "_source string, _block bigint, mix_epoch int, mix_slot bigint"
-    )
+    # the shortest mix that has all of every source, and the characters each source gives to it
+    length = max((n / wanted[s] for s, n in totals.items()), default=0)
+    given = {s: max(n, round(wanted[s] * length)) for s, n in totals.items()}
+    counts = {s: -(-n // block_size) for s, n in given.items()}
+    turns = [(s, block, slot) for s, block, epoch, slot in schedule(counts, wanted) if epoch == 0] if counts else []
+    slots = docs.sparkSession.createDataFrame(turns, "_source string, _block bigint, mix_slot bigint")
+    ends = docs.sparkSession.createDataFrame([(s, n, given[s]) for s, n in totals.items()], "_source string, _size bigint, _given bigint")
     before = F.sum("size").over(Window.partitionBy("_source").orderBy("_cell")) - F.col("size")
-    places = sizes.select("_source", "_cell", F.floor(before / block_size).alias("_block")).join(slots, ["_source", "_block"])
-    dealt = docs.withColumns({"_source": source, "_cell": cell}).join(F.broadcast(places), ["_source", "_cell"])
-    own: list[Column] = [docs[c].alias(c) for c in docs.columns if c not in ("mix_slot", "mix_epoch")]
-    return dealt.select(*own, places["mix_slot"], places["mix_epoch"])
+    places = sizes.select("_source", "_cell", before.alias("_before")).join(ends, "_source")
+    # a document comes again each time its source has been given once more
+    last = F.floor((F.col("_given") - 1 - F.col("_before")) / F.col("_size")).cast("int")
+    block = F.floor((F.col("mix_epoch") * F.col("_size") + F.col("_before")) / block_size)
+    own: list[Column] = [F.col(c) for c in docs.columns if c not in ("mix_slot", "mix_epoch")]
+    dealt = docs.drop("mix_slot", "mix_epoch").withColumns({"_source": source, "_cell": cell}).join(F.broadcast(places), ["_source", "_cell"])
+    repeated = dealt.withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), last))).withColumn("_block", block)
+    return repeated.join(F.broadcast(slots), ["_source", "_block"]).select(*own, "mix_slot", "mix_epoch")
 
 
 def in_mix_order(dealt: DataFrame, id_col: str = "doc_id") -> DataFrame:

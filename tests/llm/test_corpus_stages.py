@@ -145,6 +145,19 @@ def test_mix_keeps_every_document_and_its_columns(spark):
     assert mixing.mixed(docs, {"big": 1}).where("source <> 'big'").count() == 0
 
 
+def test_source_smaller_than_a_block_gets_its_weight(spark):
+    rng = random.Random(4)
+    rows = [(i, "".join(rng.choices("abc ", k=200)), "tiny" if i < 3 else "big", None) for i in range(1500)]
+    got = mixing.mixed(spark.createDataFrame(rows, SCHEMA), {"big": 0.9, "tiny": 0.1}, blocks=50).collect()
+    count = Counter(r.source for r in got)
+    assert count["big"] == 1497 and abs(count["tiny"] / len(got) - 0.1) < 0.005
+    half = max(r.mix_slot for r in got) // 2
+    early = Counter(r.source for r in got if r.mix_slot <= half)
+    assert abs(early["tiny"] / early.total() - 0.1) < 0.03
+    again = Counter(r.doc_id for r in got if r.source == "tiny")
+    assert len(again) == 3 and max(again.values()) - min(again.values()) <= 1
+
+
 # ------------------------------------------------------------ token sequences
 
 
