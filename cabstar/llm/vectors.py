@@ -2,9 +2,11 @@
 
 Filter directions form a product code: the vector is cut into blocks, and each
 combination of one short random codeword per block is a direction. A vector
-belongs to all directions within a cap around it, just wide enough to hold
-CAUGHT of them, which a search over the blocks lists without trying all. Similar vectors share a filter
-with high probability; pairs that do are compared exactly.
+belongs to all directions within a cap around it, just wide enough to hold a
+given number of them, which a search over the blocks lists without trying all.
+Larger tables have more directions, and each vector then belongs to more of
+them, so that similar vectors share one with the same high probability; pairs
+that do are compared exactly.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ from cabstar.llm.common import stored
 from cabstar.llm.components import connected_components
 
 LEAST_COSINE = 0.9
-#: Filters that a vector belongs to; more find more of the pairs.
+#: Filters that a vector belongs to at least; more find more of the pairs.
 CAUGHT = 24
+#: Share of the pairs just at the least cosine that must have a filter in common.
+RECALL = 0.98
 #: Vectors of one filter, on average; the number of filters follows from it.
 FILTER_SIZE = 250
 #: Largest part of a crowded filter that is compared in one piece.
@@ -45,30 +49,57 @@ def product_code(dims: int, codewords: int) -> list[np.ndarray]:
 
 
 @lru_cache(maxsize=8)
-def _ranks(blocks: int, codewords: int) -> np.ndarray:
-    """The rank combinations that can be among the CAUGHT best sums of one codeword per block.
+def _ranks(blocks: int, codewords: int, caught: int) -> np.ndarray:
+    """The rank combinations that can be among the `caught` best sums of one codeword per block.
 
     A combination of ranks a, b, c is beaten by all with smaller ranks, so
     (a + 1)(b + 1)(c + 1) - 1 others are at least as good.
     """
-    grid = np.indices([min(CAUGHT, codewords)] * blocks).reshape(blocks, -1)
-    return grid[:, (grid + 1).prod(axis=0) <= CAUGHT]
+    grid = np.indices([min(caught, codewords)] * blocks).reshape(blocks, -1)
+    return grid[:, (grid + 1).prod(axis=0) <= caught]
 
 
-def filters_of(vectors: np.ndarray, codewords: int) -> np.ndarray:
-    """The CAUGHT filters nearest to each unit vector, in ascending order."""
+def filters_of(vectors: np.ndarray, codewords: int, caught: int = CAUGHT) -> np.ndarray:
+    """The `caught` filters nearest to each unit vector, in ascending order."""
     books = product_code(vectors.shape[1], codewords)
-    ranks, end = _ranks(len(books), codewords), 0
+    ranks, end = _ranks(len(books), codewords, caught), 0
     codes, total = np.zeros((len(vectors), 1), np.int64), 0.0
     for book, rank in zip(books, ranks, strict=True):
         scores = vectors[:, end : end + book.shape[1]] @ book.T
         end += book.shape[1]
         best = np.argsort(-scores, axis=1, kind="stable")[:, : rank.max() + 1][:, rank]
         codes, total = codes * codewords + best, total + np.take_along_axis(scores, best, axis=1)
-    nearest = np.argsort(-total, axis=1, kind="stable")[:, :CAUGHT]
+    nearest = np.argsort(-total, axis=1, kind="stable")[:, :caught]
     return np.sort(np.take_along_axis(codes, nearest, axis=1), axis=1)
 
 
+def pairs_at(dims: int, cosine: float, count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors, and for each another one at the given cosine."""
+    one, two = np.random.default_rng(seed).standard_normal((2, count, dims))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    two -= (one * two).sum(axis=1, keepdims=True) * one
+    two /= np.linalg.norm(two, axis=1, keepdims=True)
+    return one, cosine * one + np.sqrt(1 - cosine**2) * two
+
+
+def shared(one: np.ndarray, two: np.ndarray, codewords: int, caught: int) -> float:
+    """Share of the pairs with a filter in common."""
+    both = np.sort(np.concatenate([filters_of(one, codewords, caught), filters_of(two, codewords, caught)], axis=1), axis=1)
+    return float((both[:, 1:] == both[:, :-1]).any(axis=1).mean())
+
+
+@lru_cache(maxsize=64)
+def filter_plan(dims: int, count: int, least: float) -> tuple[int, int]:
+    """Codewords a block, and filters a vector, with which random pairs at cosine `least` are found at RECALL."""
+    caught = CAUGHT
+    pairs = pairs_at(dims, min(least, 1.0), 4000) if dims > 1 else None
+    while True:
+        codewords = max(16, round((count * caught / FILTER_SIZE) ** (1 / BLOCKS)))
+        if pairs is None or caught >= codewords ** min(BLOCKS, dims) or shared(*pairs, codewords, caught) >= RECALL:
+            return codewords, caught
+        caught += caught // 4
+
+
 def _unit(vectors: pd.Series) -> np.ndarray:
     every = np.stack([np.asarray(v, np.float64) for v in vectors])
     every /= np.abs(every).max(axis=1, keepdims=True)
@@ -122,7 +153,7 @@ def near_vectors(
             for _, same in frame.groupby(frame["embedding"].map(len)):
                 for i in range(0, len(same), 1000):
                     some = same.iloc[i : i + 1000]
-                    found = filters_of(_unit(some["embedding"]), codewords).tolist()
+                    found = filters_of(_unit(some["embedding"]), *plans[len(some["embedding"].iloc[0])]).tolist()
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(some["no"]), pa.array(found, pa.list_(pa.int64()))], ["no", "filters"]
                     )
@@ -133,7 +164,8 @@ def near_vectors(
         .withColumn("no", F.monotonically_increasing_id()),
         "vectors",
     )
-    codewords = max(16, round((classes.count() * CAUGHT / FILTER_SIZE) ** (1 / BLOCKS)))
+    lengths = classes.groupBy(F.size("embedding").alias("dims")).agg(F.count("*").alias("n")).collect()
+    plans = {r.dims: filter_plan(r.dims, r.n, least) for r in lengths}
     filters = stored(classes.select("no", "embedding").mapInArrow(list_filters, "no bigint, filters array<bigint>"), "filters")
     members = classes.join(filters, "no").select(
         "no", "copies", "embedding", "filters", F.size("embedding").alias("dims"), F.explode("filters").alias("filter")
