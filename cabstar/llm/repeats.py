@@ -1,10 +1,11 @@
 """Removing passages that occur more than once in a corpus.
 
-Seed and extend: every run of `window` words contains a winnowed anchor, the
-smallest hash among its short word runs, so two equal passages always share
-an anchor. Anchors found twice seed the search; around each of them the match
-is extended word by word in both directions as far as whole windows recur.
-Overlapping windows join into maximal repeats, which are removed.
+Every run of `window` words contains a winnowed anchor, the smallest hash among
+its short word runs, so two equal passages always share an anchor. All windows
+around anchors found twice are hashed and counted; those that recur overlap and
+join into maximal repeats, which are removed. Counting finds the same words as
+extending each match word by word, without pairing up the documents that share
+an anchor, whose number grows with the square of a common passage's copies.
 """
 
 from __future__ import annotations
