@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.llm import (
-    contamination, mixing, private, repeats, sequences, simhash, templates, toxicity, urls, vectors,
+    contamination, mixing, private, repeats, sequences, simhash, templates, toxicity, urls, vectors, wrappers,
 )
 
 
@@ -97,3 +97,9 @@ def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[number(kind).alias(f"n_{kind}") for kind in private.PATTERNS],
         F.sha2(private.as_text(F.col("base")), 256).alias("base_sha256"), private.as_text(F.col("spans")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text without menus, notices, adverts and the host's template."""
+    found = wrappers.main_texts(read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
