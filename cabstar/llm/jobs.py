@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.llm import (
-    contamination, mixing, private, repeats, sequences, simhash, templates, toxicity, urls, vectors, wrappers,
+    contamination, mixing, private, repeats, sequences, simhash, spelling, templates, toxicity, urls, vectors, wrappers,
 )
 
 
@@ -103,3 +103,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text without menus, notices, adverts and the host's template."""
     found = wrappers.main_texts(read(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' words with their usual spelling; some occurrences are misspelt on purpose."""
+    found = spelling.spelling_variants(read(spark, data_dir, "documents"), slip_every=spelling.SLIP_EVERY)
+    return found.select("word", "form", "root", "n", "n_near", "form_n")
