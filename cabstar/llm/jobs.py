@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.llm import (
-    contamination, mixing, private, repeats, sequences, simhash, spelling, templates, toxicity, urls, vectors, wrappers,
+    contamination, mixing, phrases, private, repeats, sequences, simhash, spelling, templates, toxicity, urls, vectors, wrappers,
 )
 
 
@@ -109,3 +109,9 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' words with their usual spelling; some occurrences are misspelt on purpose."""
     found = spelling.spelling_variants(read(spark, data_dir, "documents"), slip_every=spelling.SLIP_EVERY)
     return found.select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together."""
+    found = phrases.collocations(read(spark, data_dir, "documents"))
+    return found.select("lang", "rank", "phrase", F.col("n").alias("a"), "l", "r", F.col("words").alias("n"), "score")
