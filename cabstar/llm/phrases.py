@@ -6,7 +6,8 @@ skips what holds an infrequent part. Which parts are frequent reaches the tasks
 as a bitmap of fixed size, whatever the corpus; a bit shared by chance costs a
 few counts and never loses a phrase. Each task counts in hash tables under a
 shallow trie of word ids and hands on whole subtrees as sorted runs when it
-holds too many phrases; the runs are merged by Spark.
+holds too many phrases; the runs are merged by Spark. Word pairs, by far the
+most, are first counted by their hashes alone to find those worth counting.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from cabstar.llm.common import stored
+from cabstar.llm.common import signed, stored
 
 MAX_WORDS, MIN_COUNT, TOP = 5, 100, 2000
 #: The bitmap of frequent parts takes 8 MB.
 BITS = 1 << 26
 #: Phrases held by a task, entries of a hash table before it bursts, and words whose ids are remembered.
 HELD_PHRASES, BURST, HELD_WORDS = 600_000, 10_000, 500_000
+#: Words of running text that are looked at together.
+BLOCK = 1_000_000
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _MARKED = bytes.maketrans(b"\t" + _ENDS, b" " + b"\n" * len(_ENDS))
@@ -55,12 +58,12 @@ class PhraseTrie:
             table = self.tables[start] = {}
         return start, table
 
-    def add(self, phrase: tuple) -> None:
+    def add(self, phrase: tuple, n: int = 1) -> None:
         start, table = self._table(phrase)
         if phrase in table:
-            table[phrase] += 1
+            table[phrase] += n
             return
-        table[phrase] = 1
+        table[phrase] = n
         self.size += 1
         if len(table) > self.burst and len(start) < len(phrase):
             self._inner.add(start)
@@ -114,20 +117,16 @@ def _pair_ids(ids: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def _places(langs: pa.Array, phrases: pa.Array) -> pa.Array:
-    """The bit, from 1 on, of a word or word pair."""
-    found = []
-    for lang, phrase in zip(langs.to_pylist(), phrases.cast(pa.binary()).to_pylist(), strict=True):
-        ids = np.array([_word_id(lang, w) for w in phrase.split(b" ")], np.uint64)
-        found.append(int((ids if len(ids) == 1 else _pair_ids(ids))[0]) % BITS + 1)
-    return pa.array(found, pa.int64())
+def _word_ids(langs: pa.Array, words: pa.Array) -> pa.Array:
+    pairs = zip(langs.to_pylist(), words.cast(pa.binary()).to_pylist(), strict=True)
+    return pa.array([signed(_word_id(lang, word)) for lang, word in pairs], pa.int64())
 
 
-def _bitmap(frequent: DataFrame) -> np.ndarray:
-    """Bits for frequent words or pairs; at most 8 MB reach the driver."""
-    place = F.arrow_udf(_places, LongType())("lang", "phrase")
-    parts = frequent.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+def _bitmap(ids: DataFrame) -> np.ndarray:
+    """A bit for each id; at most 8 MB reach the driver."""
+    place = F.col("id").bitwiseAND(BITS - 1) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     width = 4096  # bytes of one built-in bitmap
     bits = np.zeros(BITS // 8, np.uint8)
     for row in parts.toLocalIterator():
@@ -136,7 +135,7 @@ def _bitmap(frequent: DataFrame) -> np.ndarray:
 
 
 def _is_set(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    place = ids % np.uint64(BITS)
+    place = ids & np.uint64(BITS - 1)
     return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
@@ -158,53 +157,94 @@ class _Words(dict):
         return number
 
 
-def _phrases(ids: np.ndarray, pairs: np.ndarray | None, most: int) -> Iterator[tuple]:
-    """The text's word pairs, or with the bitmap of frequent pairs its phrases of 3 to `most` words."""
-    whole = (ids[:-1] != 0) & (ids[1:] != 0)
-    if pairs is None:
-        starts = np.flatnonzero(whole)
-        yield from zip(ids[starts].tolist(), ids[starts + 1].tolist(), strict=True)
-        return
-    joined = whole & _is_set(pairs, _pair_ids(ids))
+class _Reader:
+    """Turns a task's texts into blocks of word ids, with 0 between pieces and for infrequent words."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits, self.names, self.known = bits, {}, {}
+
+    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        held, size = [np.zeros(1, np.uint64)], 0
+        for lang, text in _texts(batches):
+            if lang not in self.known:
+                self.known[lang] = _Words(lang, self.bits, self.names)
+            marked = text.translate(_MARKED).replace(b"\n", b" \n ") + b" \n"
+            held.append(np.fromiter(map(self.known[lang].__getitem__, filter(None, marked.split(b" "))), np.uint64))
+            size += len(held[-1])
+            if size > BLOCK:
+                yield np.concatenate(held)
+                held, size = [np.zeros(1, np.uint64)], 0
+        yield np.concatenate(held)
+
+    def is_full(self) -> bool:
+        return sum(map(len, self.known.values())) > 4 * HELD_WORDS
+
+    def forget(self) -> None:
+        self.names.clear()
+        self.known.clear()
+
+
+def _pair_counter(words: np.ndarray):
+    """A function that counts the hashes of word pairs in sorted runs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, held, size = _Reader(words), [], 0
+
+        def run() -> pa.RecordBatch:
+            ids, n = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(n.astype(np.int64))], ["id", "n"])
+
+        for ids in reader.blocks(batches):
+            held.append(_pair_ids(ids)[(ids[:-1] != 0) & (ids[1:] != 0)])
+            size += len(held[-1])
+            if size > 4 * BLOCK:
+                yield run()
+                held, size = [], 0
+            if reader.is_full():
+                reader.forget()
+        yield run()
+
+    return count
+
+
+def _phrases(ids: np.ndarray, pairs: np.ndarray, most: int) -> Iterator[tuple[tuple, int]]:
+    """The different phrases of 2 to `most` words whose pairs are all frequent, with their number."""
+    hashes = _pair_ids(ids)
+    joined = (ids[:-1] != 0) & (ids[1:] != 0) & _is_set(pairs, hashes)
     run = joined
-    for size in range(3, most + 1):
-        run = run[:-1] & joined[size - 2 :]
+    for size in range(2, most + 1):
+        if size > 2:
+            run = run[:-1] & joined[size - 2 :]
+            hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + ids[size - 1 :]
         starts = np.flatnonzero(run)
-        if not len(starts):
-            return
-        yield from zip(*((ids[starts + i]).tolist() for i in range(size)), strict=True)
+        _, first, n = np.unique(hashes[starts], return_index=True, return_counts=True)
+        starts = starts[first]
+        yield from zip(zip(*(ids[starts + i].tolist() for i in range(size)), strict=True), n.tolist(), strict=True)
 
 
-def _counter(words: np.ndarray, pairs: np.ndarray | None, most: int, held: int):
-    """A function that counts phrases in a task's documents."""
+def _phrase_counter(words: np.ndarray, pairs: np.ndarray, most: int, held: int):
+    """A function that counts phrases in a trie of hash tables."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, names, known = PhraseTrie(), {}, {}
+        trie, reader = PhraseTrie(), _Reader(words)
 
         def runs(keep: int) -> Iterator[pa.RecordBatch]:
             rows = []
             for phrase, n in trie.spilled(keep):
-                text = b" ".join(names[i][1] for i in phrase)
-                rows.append((names[phrase[0]][0], text.decode(), n))
+                rows.append((reader.names[phrase[0]][0], b" ".join([reader.names[i][1] for i in phrase]).decode(), n))
                 if len(rows) == 50_000:
                     yield _rows(rows)
                     rows = []
             yield _rows(rows)
 
-        for lang, text in _texts(batches):
-            if lang not in known:
-                known[lang] = _Words(lang, words, names)
-            marked = text.translate(_MARKED).replace(b"\n", b" \n ").split(b" ")
-            ids = np.fromiter(map(known[lang].__getitem__, filter(None, marked)), np.uint64)
-            if len(ids) > 1:
-                for phrase in _phrases(ids, pairs, most):
-                    trie.add(phrase)
-            if trie.size > held:
-                yield from runs(held // 2)
-            if sum(map(len, known.values())) > 4 * HELD_WORDS:
+        for ids in reader.blocks(batches):
+            for phrase, n in _phrases(ids, pairs, most):
+                trie.add(phrase, n)
+                if trie.size > held:
+                    yield from runs(held // 2)
+            if reader.is_full():
                 yield from runs(0)
-                names.clear()
-                known.clear()
+                reader.forget()
         yield from runs(0)
 
     return count
@@ -220,20 +260,15 @@ def phrase_counts(
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
 
-    def merged(runs: DataFrame) -> DataFrame:
-        return runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-    words = stored(merged(texts.mapInArrow(_count_words, COUNTED)), "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
-    frequent = words.where(F.col("n") >= min_count)
-    word_bits = _bitmap(frequent)
     enough = F.col("n") >= min_count
-    pairs = stored(merged(texts.mapInArrow(_counter(word_bits, None, 2, held), COUNTED)).where(enough), "pairs")
-    found = frequent.unionByName(pairs)
-    if max_words > 2:
-        longer = texts.mapInArrow(_counter(word_bits, _bitmap(pairs), max_words, held), COUNTED)
-        found = found.unionByName(stored(merged(longer).where(enough), "phrases"))
-    return found, totals
+    words = stored(
+        texts.mapInArrow(_count_words, COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "words")
+    totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
+    word_bits = _bitmap(words.where(enough).select(F.arrow_udf(_word_ids, LongType())("lang", "phrase").alias("id")))
+    pairs = texts.mapInArrow(_pair_counter(word_bits), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    counter = _phrase_counter(word_bits, _bitmap(pairs.where(enough).select("id")), max_words, held)
+    phrases = texts.mapInArrow(counter, COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return words.where(enough).unionByName(phrases.where(enough)), totals
 
 
 #: floor(1000 * n * words / (l * r)) without rounding, for counts up to 10^15
