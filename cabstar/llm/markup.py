@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import xxhash
@@ -37,6 +38,8 @@ HEADERS = frozenset("header site-header page-header site-head top-header".split(
 #: A start tag that ends an open element of the same group.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LISTS = frozenset("ul ol dl table".split())
+#: Elements inside which a new block doesn't end a paragraph around them.
+HOLD_P = LISTS | frozenset("article blockquote div li section td".split())
 
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])|[^A-Za-z]+")
 
@@ -49,6 +52,16 @@ def _is_aside(names: list[str]) -> bool:
     return False
 
 
+@lru_cache(10_000)
+def _traits(tag: str, classes: str, name: str, role: str, hidden: bool) -> tuple[str, bool, bool, bool]:
+    """An element's name in the layout, and whether it or its class stands aside, or is a page header."""
+    names = classes.split() + ([] if tag in HEADINGS else name.split())
+    aside = hidden or tag in ASIDE_TAGS or role in ASIDE_ROLES
+    named = tag not in ("html", "body", "main") and _is_aside(names)
+    header = tag == "header" or not HEADERS.isdisjoint(n.lower() for n in names)
+    return ".".join([tag, *sorted(re.sub(r"\d+", "", n) for n in names)]), aside, named, header
+
+
 class _Open:
     """An element that has not ended yet."""
 
@@ -92,6 +105,8 @@ class Page(HTMLParser):
         self._flush()
         done, parent = self._stack.pop(), self._stack[-1]
         self._open[done.tag] -= 1
+        if not self._open[done.tag]:
+            del self._open[done.tag]
         start, stop = done.place, len(self.layout)
         if parent.last and parent.last[1] == start and stop - start == start - parent.last[0]:
             before = parent.last[0]
@@ -104,7 +119,7 @@ class Page(HTMLParser):
 
     def _end_within(self, tags: set[str], limits: frozenset[str]) -> None:
         """Ends the innermost open element of these tags, unless one of the limits lies between."""
-        if not any(self._open[tag] for tag in tags):
+        if self._open.keys().isdisjoint(tags):
             return
         for depth in range(len(self._stack) - 1, 0, -1):
             if self._stack[depth].tag in tags:
@@ -114,11 +129,14 @@ class Page(HTMLParser):
             if self._stack[depth].tag in limits:
                 return
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are not needed, and counting them takes time."""
+        return j
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        given = {k: v or "" for k, v in attrs}
-        names = given.get("class", "").split() + ([] if tag in HEADINGS else given.get("id", "").split())
-        aside = tag in ASIDE_TAGS or "hidden" in given or given.get("role") in ASIDE_ROLES
-        named = tag not in ("html", "body", "main") and _is_aside(names)
+        given = {k: v or "" for k, v in attrs} if attrs else {}
+        role = given.get("role", "")
+        label, aside, named, header = _traits(tag, given.get("class", ""), given.get("id", ""), role, "hidden" in given)
         if tag in INLINE and (tag in VOID or not named):
             if tag == "a":
                 self._link = True
@@ -130,18 +148,16 @@ class Page(HTMLParser):
             return
         if tag not in IN_HEAD:
             self._end_within({"head"}, frozenset())
-        self._end_within({"p"}, LISTS | {"div", "article", "section", "td", "li", "blockquote"})
+        self._end_within({"p"}, HOLD_P)
         if tag in CLOSED_BY:
             self._end_within(CLOSED_BY[tag], LISTS)
         self._flush()
         parent = self._stack[-1]
-        header = not parent.article and (tag == "header" or not HEADERS.isdisjoint(n.lower() for n in names))
         # a form can hold the whole page
         above = parent.skip and tag != "main" and not (tag == "article" and parent.tag == "form")
-        skip = aside or named or header or above
-        label = ".".join([tag, *sorted(re.sub(r"\d+", "", n) for n in names)])
+        skip = aside or named or above or (header and not parent.article)
         self.layout.append((len(self._stack), label))
-        article = parent.article or tag in ("article", "main") or given.get("role") == "main"
+        article = parent.article or tag in ("article", "main") or role == "main"
         self._open[tag] += 1
         self._stack.append(_Open(tag, len(self.layout) - 1, len(self.blocks), skip, article))
 
