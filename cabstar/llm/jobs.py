@@ -106,9 +106,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents' words with their usual spelling; some occurrences are misspelt on purpose."""
-    found = spelling.spelling_variants(read(spark, data_dir, "documents"), slip_every=spelling.SLIP_EVERY)
-    return found.select("word", "form", "root", "n", "n_near", "form_n")
+    """The documents' words with their usual spelling."""
+    return spelling.spelling_variants(read(spark, data_dir, "documents"))
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:

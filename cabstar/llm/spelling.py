@@ -11,7 +11,6 @@ letters left, which bounds each key's group whatever the corpus size.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,29 +21,19 @@ from pyspark.sql import functions as F
 from cabstar.llm.common import stored
 
 MIN_LETTERS, MIN_COUNT, COMMON = 6, 5, 5
-#: Every so many occurrences, by a checksum of document and word, lose a letter; 0 leaves all as they are.
-SLIP_EVERY = 199
 #: Different words that a task counts in memory before it hands them on.
 HELD_WORDS = 400_000
 
 _LETTERS = bytes(c if chr(c).isascii() and chr(c).isalpha() or c >= 0xC0 else 32 for c in range(256)).lower()
 
 
-def word_counts(text: bytes, doc_id: object, slip_every: int) -> Iterator[tuple[bytes, int]]:
-    """The text's words in Latin-1, A-Z in lower case, with their number; some lose a letter."""
-    letters = text.decode("utf-8", "replace").encode("latin-1", "replace").translate(_LETTERS)
-    start = zlib.crc32(f"{doc_id}:".encode())
-    for word, n in Counter(letters.split()).items():
-        if slip_every:
-            check = zlib.crc32(word if word.isascii() else word.decode("latin-1").encode(), start)
-            if check % slip_every == 0:
-                place = check % len(word)
-                word = word[:place] + word[place + 1 :]
-        yield word, n
+def words_of(text: bytes) -> list[bytes]:
+    """The text's words in Latin-1, A-Z in lower case."""
+    return text.decode("utf-8", "replace").encode("latin-1", "replace").translate(_LETTERS).split()
 
 
 def count_words(
-    docs: DataFrame, id_col: str, text_col: str, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT, slip_every: int = 0,
+    docs: DataFrame, text_col: str = "text", min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT,
 ) -> DataFrame:
     """Words of at least `min_letters` letters that occur `min_count` times or more: word, n."""
 
@@ -56,17 +45,14 @@ def count_words(
             return pa.RecordBatch.from_arrays([words, pa.array(held.values(), pa.int64())], ["word", "n"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                for word, n in word_counts(text.as_py() or b"", doc_id.as_py(), slip_every):
-                    if len(word) >= min_letters:
-                        held[word] += n
+            for text in batch.column(0):
+                held.update(word for word in words_of(text.as_py() or b"") if len(word) >= min_letters)
                 if len(held) >= HELD_WORDS:
                     yield handed_on()
                     held.clear()
         yield handed_on()
 
-    rows = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    found = rows.mapInArrow(counted, "word string, n bigint")
+    found = docs.select(F.col(text_col).cast("binary")).mapInArrow(counted, "word string, n bigint")
     return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
@@ -148,15 +134,12 @@ def spelling_forms(words: DataFrame, common: int = COMMON) -> DataFrame:
 
 
 def spelling_variants(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_letters: int = MIN_LETTERS,
-    min_count: int = MIN_COUNT, common: int = COMMON, slip_every: int = 0,
+    docs: DataFrame, text_col: str = "text", min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT, common: int = COMMON,
 ) -> DataFrame:
     """The words of all documents with their spelling forms, as `spelling_forms` gives them.
 
     Words are runs of A-Z, a-z and U+00C0 to U+00FF; only A-Z is lower-cased.
     NULL and empty texts have no words, repeated rows count each time, and
-    invalid UTF-8 separates words. With `slip_every`, one of so many occurrences
-    loses a letter, so that a clean corpus shows how well variants are found.
+    invalid UTF-8 separates words.
     """
-    words = count_words(docs, id_col, text_col, min_letters, min_count, slip_every)
-    return spelling_forms(stored(words, "words"), common)
+    return spelling_forms(stored(count_words(docs, text_col, min_letters, min_count), "words"), common)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 import re
-import zlib
 from collections import Counter
 
 import pytest
@@ -48,31 +47,22 @@ def test_forms_equal_brute_force(spark, letters):
     assert len(found) == len(n)
 
 
-def slow_words(docs, every):
-    n = Counter()
-    for doc_id, text in docs:
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            run = re.sub("[A-Z]+", lambda m: m[0].lower(), run)
-            check = zlib.crc32(f"{doc_id}:{run}".encode())
-            if every and check % every == 0:
-                run = run[: check % len(run)] + run[check % len(run) + 1:]
-            n[run] += 1
-    return {w: c for w, c in n.items() if len(w) >= 6 and c >= 5}
+def slow_words(texts):
+    runs = (re.sub("[A-Z]+", lambda m: m[0].lower(), run) for text in texts for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""))
+    return {w: c for w, c in Counter(runs).items() if len(w) >= 6 and c >= 5}
 
 
-@pytest.mark.parametrize("every", [0, 3])
-def test_words_equal_brute_force(spark, every):
+def test_words_equal_brute_force(spark):
     dice = random.Random(2)
     vocabulary = ["Abcdefg", "ÀBCDEFÿ", "straße×", "abcdefg", "short", "exactly", "日本exactly", "don't", "naïvely", "ÜnderĀscore"]
-    docs = [(i, " ".join(dice.choices(vocabulary, k=30))) for i in range(20)] + [(98, None), (99, "")] + [(7, "exactly")] * 3
-    rows = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id bigint, text string, word int")
-    found = spelling.count_words(rows, "doc_id", "text", slip_every=every).collect()
-    assert {r.word: r.n for r in found} == slow_words(docs, every)
+    texts = [" ".join(dice.choices(vocabulary, k=30)) for _ in range(20)] + [None, ""] + ["exactly"] * 3
+    rows = spark.createDataFrame([(t, 1) for t in texts], "text string, word int")
+    assert {r.word: r.n for r in spelling.count_words(rows).collect()} == slow_words(texts)
 
 
 def test_no_rows_and_invalid_bytes(spark):
-    none = spark.createDataFrame([], "doc_id bigint, text string")
+    none = spark.createDataFrame([], "text string")
     assert spelling.spelling_variants(none).collect() == []
-    broken = spark.sql("select id as doc_id, cast(X'616263646566ff676869' as string) as text from range(5)")
+    broken = spark.sql("select cast(X'616263646566ff676869' as string) as text from range(5)")
     found = spelling.spelling_variants(broken).collect()
     assert [(r.word, r.n, r.n_near, r.form, r.form_n, r.root) for r in found] == [("abcdef", 5, 0, None, None, "abcdef")]
