@@ -2,6 +2,10 @@
 
     python -m cabstar list
     python -m cabstar run trips_by_hour --tables /data/taxi --output /data/out/hourly
+
+or load one published month into a lasting warehouse:
+
+    python -m cabstar load-month --year 2024 --month 3 --landing /data/landing --zones /data/zones.csv --warehouse /data/wh
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ import inspect
 import sys
 
 from cabstar import runs
+from cabstar.plans.published import CHUNKSIZE, load_published_month
+from cabstar.sources.files import scan_zones
 
 
 def job_names() -> list[str]:
@@ -33,8 +39,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=job_names())
     run.add_argument("--tables", required=True, help="folder with the <table>.parquet inputs")
     run.add_argument("--output", help="write the result here as Parquet instead of showing it")
-    run.add_argument("--master", help="Spark master, when not set by spark-submit")
-    run.add_argument("--checkpoint-dir", help="shared folder for checkpoints and written tables")
+    load = sub.add_parser("load-month", help="load one month's file as published")
+    load.add_argument("--year", type=int, required=True)
+    load.add_argument("--month", type=int, required=True)
+    load.add_argument("--landing", required=True, help="folder with the monthly files")
+    load.add_argument("--zones", required=True, help="zone lookup, Parquet or CSV")
+    load.add_argument("--warehouse", required=True, help="folder of the warehouse, kept between runs")
+    load.add_argument("--chunksize", type=int, default=CHUNKSIZE, help="most rows of one written file")
+    for command in (run, load):
+        command.add_argument("--master", help="Spark master, when not set by spark-submit")
+        command.add_argument("--checkpoint-dir", help="shared folder for checkpoints and written tables")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(job_names()))
@@ -42,6 +56,10 @@ def main(argv: list[str] | None = None) -> int:
     from cabstar.session import build_session
 
     spark = build_session(master=args.master, checkpoint_dir=args.checkpoint_dir)
+    if args.command == "load-month":
+        load_published_month(
+            spark, args.warehouse, "public", args.landing, scan_zones(spark, args.zones), args.year, args.month, args.chunksize)
+        return 0
     df = getattr(runs, args.job)(spark, args.tables)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstar.operators.joins import broadcast_if_small
 from cabstar.plans.warehouse import Warehouse
 
 LABELS = ["zone", "borough", "service_zone"]
@@ -62,3 +63,26 @@ def update_zone_history(wh: Warehouse, lookup: DataFrame, since: str) -> DataFra
         wh.append("zone_versions", changes)
         wh.spark.catalog.refreshTable(name)
     return with_validity(wh.table("zone_versions"))
+
+
+def labels_at_pickup(fact: DataFrame, versions: DataFrame) -> DataFrame:
+    """Trips with the zone names and boroughs in force when they began.
+
+    A version holds from ``valid_from`` until the next one; the first also holds
+    for all earlier time. Each zone's versions travel as one list, so a trip meets
+    one row for each of its zones and is not shuffled. Trips without a pickup
+    time or a known zone are left out.
+    """
+    history = versions.where("location_id is not null").groupBy("location_id").agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", "zone", "borough"))).alias("_versions"))
+    history = broadcast_if_small(history)
+    out = fact.where("tpep_pickup_datetime is not null")
+    for code, zone, borough in (("pu_location_id", "partida", "pu_borough"), ("do_location_id", "llegada", "do_borough")):
+        begun = F.filter("_versions", lambda v: F.coalesce(
+            v["valid_from"].cast("timestamp_ntz") <= F.col("tpep_pickup_datetime"), F.lit(True)))
+        held = F.get("_versions", F.greatest(F.size(begun) - 1, F.lit(0)))
+        out = (
+            out.join(history, out[code] == history["location_id"]).withColumn("_held", held)
+            .withColumns({zone: F.col("_held.zone"), borough: F.col("_held.borough")}).drop("location_id", "_versions", "_held")
+        )
+    return out.select("trip_id", "partida", "pu_borough", "llegada", "do_borough")

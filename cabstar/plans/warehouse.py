@@ -32,7 +32,7 @@ from cabstar.sources.code_lists import code_dimensions
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _MONTH = re.compile(r"^\d{4}-\d{2}$")
 
-PARTITIONED = dict.fromkeys(["fact_trip", "fact_trip_loads", "quarantine"], "source_month")
+PARTITIONED = dict.fromkeys(["fact_trip", "fact_trip_loads", "quarantine", "removed_trips"], "source_month")
 
 QUARANTINE_COLUMNS = [f.name for f in RAW_TRIP_SCHEMA.fields] + ["reason", "source_month"]
 
@@ -159,6 +159,10 @@ class Warehouse:
         """Creates the table of zone labels over time if it is missing."""
         self._register("zone_versions", StructType([*BASE_TABLES["dim_location"].fields, StructField("valid_from", DateType())]))
 
+    def ensure_table(self, table: str, schema: StructType) -> None:
+        """Creates a further table of the warehouse if it is missing."""
+        self._register(table, schema)
+
     # ------------------------------------------------------------ writes
     def _view(self, df: DataFrame, stem: str) -> str:
         """A temporary view of ``df`` under a name no other call uses."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,3 +30,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, prefix: str = "run") -> str:
     """A fresh folder name under the shared root for one job run."""
     return f"{shared_root(spark)}/cabstar/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes a table to the shared folder and reads it back, so later steps don't repeat the earlier ones."""
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

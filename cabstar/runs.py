@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.operators import audits, enrich, graph, marts, models, quality, sketches, traffic
+from cabstar.operators import audits, enrich, graph, marts, models, quality, sketches, traffic, vehicles
 from cabstar.operators.joins import StarDimensions
 from cabstar.operators.normalize import (
     conform_types as conform,
@@ -25,7 +25,7 @@ from cabstar.operators.normalize import (
     normalize_columns as normalize,
     with_surrogate_key,
 )
-from cabstar.plans import history, loads, monthly, publish
+from cabstar.plans import history, loads, monthly, publish, repair
 from cabstar.plans.warehouse import Warehouse
 from cabstar.plans.workspace import new_run_folder
 from cabstar.schemas import DIM_LOCATION_SCHEMA, FACT_TRIP_SCHEMA, RAW_TRIP_COLUMNS
@@ -93,8 +93,8 @@ def _reading_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
                             code_views=True)
 
 
-def _warehouse(spark: SparkSession, data_dir: str, code_lists: bool = True,
-               facts: bool = True) -> Warehouse:
+def new_warehouse(spark: SparkSession, data_dir: str, code_lists: bool = True,
+                  facts: bool = True) -> Warehouse:
     """A fresh warehouse that starts from the folder's fact_trip, read in place (unless
     ``facts`` is False), and a copy of its dim_location, with the code dimensions seeded unless
     ``code_lists`` is False."""
@@ -325,6 +325,11 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.route_fare_outliers(read_enriched(spark, data_dir))
 
 
+def vehicle_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips with the earlier trip that left their vehicle, and how long it waited."""
+    return vehicles.vehicle_reuse(read_enriched(spark, data_dir))
+
+
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and estimated distinct zone pairs per pickup date."""
     return sketches.approx_distinct_routes(read_enriched(spark, data_dir))
@@ -479,26 +484,38 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What seeding the four dimensions inserted."""
-    wh = _warehouse(spark, data_dir, code_lists=False, facts=False)
+    wh = new_warehouse(spark, data_dir, code_lists=False, facts=False)
     return loads.seed_dimensions(wh, read_lookup(spark, data_dir))
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone dimension after adding the lookup's new codes."""
-    wh = _warehouse(spark, data_dir, facts=False)
+    wh = new_warehouse(spark, data_dir, facts=False)
     loads.insert_if_absent(wh, "dim_location", read_lookup(spark, data_dir))
     return wh.table("dim_location")
 
 
 def zone_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone dimension with its earlier labels, after the lookup's changes of March 2024."""
-    wh = _warehouse(spark, data_dir, code_lists=False, facts=False)
+    wh = new_warehouse(spark, data_dir, code_lists=False, facts=False)
     return history.update_zone_history(wh, read_lookup(spark, data_dir), "2024-03-01")
 
 
+def zone_labels_at_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips with the zone labels of their time; the lookup's changes count from January 2024."""
+    wh = new_warehouse(spark, data_dir, code_lists=False, facts=False)
+    versions = history.update_zone_history(wh, read_lookup(spark, data_dir), "2024-01-01")
+    return history.labels_at_pickup(read_fact(spark, data_dir), versions)
+
+
+def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table with one of each set of copies, after the marts were rebuilt from it."""
+    return repair.remove_double_loads(new_warehouse(spark, data_dir))
+
+
 def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after appending every landed file's loadable rows."""
-    wh = _warehouse(spark, data_dir)
+    wh = new_warehouse(spark, data_dir)
     raw = files.tag_source_month(read_raw(spark, data_dir, provenance=True))
     return loads.append_facts(wh, raw)
 
@@ -537,14 +554,14 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """February 2024's batch with each row's violation and whether the strict load took it."""
-    wh = _warehouse(spark, data_dir, code_lists=False)
+    wh = new_warehouse(spark, data_dir, code_lists=False)
     raw = files.select_month(read_raw(spark, data_dir, provenance=True), 2024, 2)
     return loads.try_load_month(wh, raw.drop("source_month"), "2024-02", read_lookup(spark, data_dir))
 
 
 def load_month_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """February 2024 loaded with broken rows quarantined; the quarantine."""
-    wh = _warehouse(spark, data_dir, code_lists=False)
+    wh = new_warehouse(spark, data_dir, code_lists=False)
     raw = files.select_month(read_raw(spark, data_dir, provenance=True), 2024, 2)
     return loads.load_with_quarantine(wh, raw.drop("source_month"), "2024-02",
                                       read_lookup(spark, data_dir), replace=False)
@@ -552,7 +569,7 @@ def load_month_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after replacing January 2024 with its landed file."""
-    wh = _warehouse(spark, data_dir, code_lists=False)
+    wh = new_warehouse(spark, data_dir, code_lists=False)
     raw = files.select_month(read_raw(spark, data_dir, provenance=True), 2024, 1)
     loads.load_with_quarantine(wh, raw.drop("source_month"), "2024-01",
                                read_lookup(spark, data_dir), replace=True)
@@ -566,21 +583,21 @@ def _stream_dirs(spark):
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after streaming in every landed file once."""
-    wh = _warehouse(spark, data_dir, code_lists=False)
+    wh = new_warehouse(spark, data_dir, code_lists=False)
     _, ck = _stream_dirs(spark)
     return ingest_stream(wh, _landing(data_dir), read_lookup(spark, data_dir), ck)
 
 
 def incremental_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly mart kept current month by month while files stream in."""
-    wh = _warehouse(spark, data_dir, code_lists=False)
+    wh = new_warehouse(spark, data_dir, code_lists=False)
     _, ck = _stream_dirs(spark)
     return incremental_hourly_mart(wh, _landing(data_dir), read_lookup(spark, data_dir), ck)
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: stored, mart and quarantined rows after the full monthly run."""
-    wh = _warehouse(spark, data_dir, code_lists=False)
+    wh = new_warehouse(spark, data_dir, code_lists=False)
     _, ck = _stream_dirs(spark)
     return monthly.monthly_refresh(wh, _landing(data_dir), read_lookup(spark, data_dir), ck)
 

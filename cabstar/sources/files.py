@@ -28,8 +28,9 @@ def scan_trips(spark: SparkSession, path: str, provenance: bool = False) -> Data
     in monthly files as published, and is then the file's own name.
     """
     df = spark.read.schema(RAW_TRIP_SCHEMA).parquet(path)
-    held = [set(spark.read.parquet(file).columns) for file in df.inputFiles()]
-    missing = {c for cols in held for c in RAW_TRIP_COLUMNS if c not in cols} - {"source_file"}
+    # Spark matches column names in any case unless told otherwise
+    held = [{c.lower() for c in spark.read.parquet(file).columns} for file in df.inputFiles()]
+    missing = {c for cols in held for c in RAW_TRIP_COLUMNS if c.lower() not in cols} - {"source_file"}
     if missing:
         raise ValueError(f"landed files under {path} lack the columns {', '.join(sorted(missing))}")
     if any("source_file" not in cols for cols in held):

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import defaultdict, deque
 from decimal import Decimal
 
 from cabstar.operators.traffic import route_fare_outliers, trips_in_progress
+from cabstar.operators.vehicles import vehicle_reuse
 
 TIMES = "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz"
 PRICED = "trip_id bigint, pu_location_id int, do_location_id int, total_amount double"
@@ -53,3 +54,25 @@ def test_route_outliers_match_sorting(spark):
             expected.add((i, a, b, Decimal(cents) / 100, len(costs), Decimal(q1) / 100, Decimal(q3) / 100))
     found = route_fare_outliers(spark.createDataFrame(trips, PRICED))
     assert expected and {tuple(r) for r in found.collect()} == expected
+
+
+def test_vehicles_match_a_simulated_queue(spark):
+    draw, day, minute = random.Random(9), dt.datetime(2024, 3, 9), dt.timedelta(minutes=1)
+    trips = []
+    for i in range(700):
+        start = day + draw.randrange(0, 2000, 5) * minute
+        trips.append((i, start, start + draw.choice([5, 5, 20, 400]) * minute, draw.choice([1, 1, 1, 2, 3]), draw.choice([1, 1, 2, 3])))
+    events = [(end, 0, i, to) for i, _, end, _, to in trips] + [(start, 1, i, at) for i, start, _, at, _ in trips]
+    waiting, expected = defaultdict(deque), {}
+    for time, is_pickup, i, zone in sorted(events):
+        if not is_pickup:
+            waiting[zone].append((i, time))
+        elif waiting[zone]:
+            last, since = waiting[zone].popleft()
+            expected[i] = (last, (time - since) / minute)
+        else:
+            expected[i] = (None, None)
+    schema = f"trip_id bigint, {TIMES}, pu_location_id int, do_location_id int"
+    found = vehicle_reuse(spark.createDataFrame(trips, schema)).collect()
+    assert len(found) == 700 and {r[0]: (r[1], r[2]) for r in found} == expected
+    assert vehicle_reuse(spark.createDataFrame([], schema)).count() == 0
