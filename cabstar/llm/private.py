@@ -12,6 +12,7 @@ Everything that touches texts is a built-in expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import prod
 
 from pyspark.ml.classification import LogisticRegression
@@ -41,6 +42,7 @@ KEY_FORMATS = r"^(?:AKIA[0-9A-Z]{8,}|gh[pousr]_[A-Za-z0-9]{20,}|sk-[A-Za-z0-9-]{
 GAZETTEER = r"(?i)(?:password|passwd|pwd|passwort|contraseña|secret|token|api[ _-]?key|key|auth|bearer|credential)[^A-Za-z0-9]{1,5}$"
 #: Characters before a candidate that the labelers see.
 CONTEXT = 24
+TOTALS_BLOCK = 128
 
 
 def _digits(value: Column) -> Column:
@@ -69,27 +71,45 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, function: Callable[[Column], Column]) -> Column:
+    """function(value), with the value computed once however often the function uses it."""
+    return F.get(F.transform(F.array(value), function), F.lit(0))
+
+
+def _running_totals(numbers: Column) -> Column:
+    """The sum up to each number of an array that isn't empty.
+
+    Adding to a list copies it, so the totals are built in short blocks.
+    """
+    def totals(some: Column, start: Column) -> Column:
+        return F.aggregate(some, F.array(start), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+    def joined(blocks: Column) -> Column:
+        sums = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, n: a + n))
+        return _with(totals(sums, F.lit(0)), lambda starts: F.flatten(F.transform(
+            blocks, lambda block, i: F.slice(totals(block, F.get(starts, i)), F.lit(2), F.size(block)))))
+
+    firsts = F.sequence(F.lit(1), F.size(numbers), F.lit(TOTALS_BLOCK))
+    return _with(F.transform(firsts, lambda first: F.slice(numbers, first, F.lit(TOTALS_BLOCK))), joined)
+
+
 def _places(text: Column, pattern: str) -> Column:
     """Each match as (start, end, value, before), positions in code points, leftmost first.
 
     The pieces between the matches and the matches themselves alternate, so
     their lengths add up to the positions.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
-    def add(done: Column, at: Column) -> Column:
-        start = done["end"] + F.length(F.get(gaps, at))
-        value = F.get(values, at)
-        end = start + F.length(value)
-        before = F.right(F.get(gaps, at), F.lit(CONTEXT))
-        found = F.struct(start.alias("start"), end.alias("end"), value.alias("value"), before.alias("before"))
-        return F.struct(end.alias("end"), F.concat(done["found"], F.array(found)).alias("found"))
-
-    begin = F.struct(F.lit(0).alias("end"), none.alias("found"))
-    steps = F.sequence(F.lit(0), F.size(values) - 1)
-    return F.when(F.size(values) > 0, F.aggregate(steps, begin, add)["found"]).otherwise(none)
+    def placed(cut: Column) -> Column:
+        lengths = F.transform(cut["values"], lambda value, i: F.length(value) + F.length(F.get(cut["gaps"], i)))
+        found = _with(_with(lengths, _running_totals), lambda ends: F.transform(cut["values"], lambda value, i: F.struct(
+            (F.get(ends, i) - F.length(value)).alias("start"), F.get(ends, i).alias("end"), value.alias("value"),
+            F.right(F.get(cut["gaps"], i), F.lit(CONTEXT)).alias("before"))))
+        return F.when(F.size(cut["values"]) > 0, found).otherwise(none)
+
+    return _with(F.struct(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("gaps")), placed)
 
 
 def _spans(text: Column, kind: str) -> Column:
