@@ -28,9 +28,9 @@ MAX_WORDS, MIN_COUNT, TOP = 5, 100, 2000
 #: The bitmap of frequent parts takes 8 MB.
 BITS = 1 << 26
 #: Phrases held by a task, entries of a hash table before it bursts, and words whose ids are remembered.
-HELD_PHRASES, BURST, HELD_WORDS = 600_000, 10_000, 500_000
+HELD_PHRASES, BURST, HELD_WORDS = 300_000, 10_000, 300_000
 #: Words of running text that are looked at together.
-BLOCK = 1_000_000
+BLOCK = 500_000
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _MARKED = bytes.maketrans(b"\t" + _ENDS, b" " + b"\n" * len(_ENDS))
@@ -100,9 +100,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _rows([(lang, word.decode(), n) for lang, words in held.items() for word, n in words.items()])
 
     for lang, text in _texts(batches):
-        words = held.setdefault(lang, Counter())
-        words.update(filter(None, text.translate(_UNMARKED).split(b" ")))
-        if len(words) > HELD_WORDS:
+        held.setdefault(lang, Counter()).update(filter(None, text.translate(_UNMARKED).split(b" ")))
+        if sum(map(len, held.values())) > HELD_WORDS:
             yield handed_on()
             held.clear()
     yield handed_on()
@@ -177,7 +176,7 @@ class _Reader:
         yield np.concatenate(held)
 
     def is_full(self) -> bool:
-        return sum(map(len, self.known.values())) > 4 * HELD_WORDS
+        return sum(map(len, self.known.values())) > HELD_WORDS
 
     def forget(self) -> None:
         self.names.clear()
