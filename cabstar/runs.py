@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.operators import audits, enrich, graph, marts, models, quality, sketches, traffic, vehicles
+from cabstar.operators import audits, enrich, graph, marts, models, quality, routes, sketches, traffic, vehicles
 from cabstar.operators.joins import StarDimensions
 from cabstar.operators.normalize import (
     conform_types as conform,
@@ -330,6 +330,11 @@ def vehicle_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.vehicle_reuse(read_enriched(spark, data_dir))
 
 
+def fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least travel time between any two zones, over one leg or several."""
+    return routes.fastest_routes(read_enriched(spark, data_dir))
+
+
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and estimated distinct zone pairs per pickup date."""
     return sketches.approx_distinct_routes(read_enriched(spark, data_dir))
