@@ -32,7 +32,7 @@ from cabstar.sources.code_lists import code_dimensions
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _MONTH = re.compile(r"^\d{4}-\d{2}$")
 
-PARTITIONED = dict.fromkeys(["fact_trip", "fact_trip_loads", "quarantine", "removed_trips"], "source_month")
+PARTITIONED = dict.fromkeys(["fact_trip", "fact_trip_loads", "quarantine", "removed_trips", "month_summaries"], "source_month")
 
 QUARANTINE_COLUMNS = [f.name for f in RAW_TRIP_SCHEMA.fields] + ["reason", "source_month"]
 

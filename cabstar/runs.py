@@ -25,7 +25,7 @@ from cabstar.operators.normalize import (
     normalize_columns as normalize,
     with_surrogate_key,
 )
-from cabstar.plans import history, loads, monthly, publish, repair
+from cabstar.plans import history, loads, monthly, publish, repair, summaries
 from cabstar.plans.warehouse import Warehouse
 from cabstar.plans.workspace import new_run_folder
 from cabstar.schemas import DIM_LOCATION_SCHEMA, FACT_TRIP_SCHEMA, RAW_TRIP_COLUMNS
@@ -518,6 +518,11 @@ def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.remove_double_loads(new_warehouse(spark, data_dir))
 
 
+def stored_month_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of every span of stored months, from the months' summaries alone."""
+    return summaries.span_figures(summaries.summarize_months(new_warehouse(spark, data_dir, code_lists=False)))
+
+
 def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after appending every landed file's loadable rows."""
     wh = new_warehouse(spark, data_dir)
