@@ -41,6 +41,9 @@ LISTS = frozenset("ul ol dl table".split())
 #: Elements inside which a new block doesn't end a paragraph around them.
 HOLD_P = LISTS | frozenset("article blockquote div li section td".split())
 
+PLAIN_TAGS = HEADINGS | LISTS | frozenset("a article b blockquote br dd div dt em i li main p section span strong td th tr".split())
+
+_PLAIN_START, _PLAIN_END = re.compile("<([a-z][a-z0-9]*)>"), re.compile("</([a-z][a-z0-9]*)>")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])|[^A-Za-z]+")
 
 
@@ -133,6 +136,21 @@ class Page(HTMLParser):
         """Line numbers are not needed, and counting them takes time."""
         return j
 
+    # most tags have no attributes and need no closer reading; raw text such as scripts is left to the parser
+    def parse_starttag(self, i: int) -> int:
+        plain = _PLAIN_START.match(self.rawdata, i)
+        if not plain or plain[1] not in PLAIN_TAGS:
+            return super().parse_starttag(i)
+        self.handle_starttag(plain[1], [])
+        return plain.end()
+
+    def parse_endtag(self, i: int) -> int:
+        plain = _PLAIN_END.match(self.rawdata, i)
+        if self.cdata_elem is not None or not plain:
+            return super().parse_endtag(i)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         given = {k: v or "" for k, v in attrs} if attrs else {}
         role = given.get("role", "")
