@@ -12,11 +12,12 @@ but published views and marts share the ``staging``, ``intermediate`` and
 from __future__ import annotations
 
 import uuid
+from calendar import monthrange
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.operators import audits, enrich, graph, marts, models, quality, routes, sketches, traffic, vehicles
+from cabstar.operators import audits, enrich, graph, levels, marts, models, quality, routes, sketches, traffic, vehicles
 from cabstar.operators.joins import StarDimensions
 from cabstar.operators.normalize import (
     conform_types as conform,
@@ -335,6 +336,17 @@ def fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.fastest_routes(read_enriched(spark, data_dir))
 
 
+def demand_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days with one lasting level of demand, per zone, over the stored months."""
+    months = F.min("source_month"), F.max("source_month")
+    first, last = read_fact(spark, data_dir).agg(*months).select(
+        *(F.to_date(F.concat(c, F.lit("-01"))) for c in ("min(source_month)", "max(source_month)"))).first()
+    if first is None:
+        return spark.createDataFrame([], levels.LEVELS)
+    last = last.replace(day=monthrange(last.year, last.month)[1])
+    return levels.demand_level_shifts(read_enriched(spark, data_dir), first, last)
+
+
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and estimated distinct zone pairs per pickup date."""
     return sketches.approx_distinct_routes(read_enriched(spark, data_dir))
