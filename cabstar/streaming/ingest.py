@@ -19,7 +19,7 @@ from cabstar.functions import file_month
 from cabstar.plans.loads import load_rows, seed_dimensions
 from cabstar.plans.warehouse import Warehouse
 from cabstar.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
-from cabstar.sources.files import FILE_COL, ROW_COL, scan_trips
+from cabstar.sources.files import FILE_COL, ROW_COL, landed_files, scan_trips
 
 
 def landed_stream(spark: SparkSession, landing: str, provenance: bool = True,
@@ -74,8 +74,8 @@ def ingest_new_files(wh: Warehouse, landing: str, zones: DataFrame, checkpoint:
     wh.ensure_quarantine()
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        landed = scan_trips(wh.spark, landing, provenance=True)
-        for month in months_in(batch):
+        for month, paths in sorted(landed_files(wh.spark, landing, months_in(batch)).items()):
+            landed = scan_trips(wh.spark, paths, provenance=True)
             load_rows(wh, landed.where(file_month("source_file") == month), month, replace=True)
             if after_month is not None:
                 after_month(month)

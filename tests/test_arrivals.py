@@ -86,6 +86,19 @@ def test_monthly_files_as_published_and_files_that_do_not_fit(spark, scratch_dir
         files.scan_trips(spark, lacking)
 
 
+def test_one_of_many_files_lacks_a_column(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "many files")  # the blank is encoded in file addresses
+    raw = raw_frame(spark).withColumn("part", F.monotonically_increasing_id())
+    raw.repartition(13, "part").drop("part").write.option("maxRecordsPerFile", 1).parquet(folder)
+    read = files.scan_trips(spark, folder)
+    assert len(read.inputFiles()) > files.FEW_FILES and read.count() == 13
+    assert files.landed_files(spark, folder, ["2024-01", "2024-02"]).keys() == {"2024-01"}
+    assert files.scan_trips(spark, files.landed_files(spark, folder, ["2024-01"])["2024-01"]).count() == 13
+    raw_frame(spark).drop("fare_amount").limit(1).write.mode("append").parquet(folder)
+    with pytest.raises(ValueError, match="fare_amount"):
+        files.scan_trips(spark, folder)
+
+
 def test_hourly_mart_follows_new_zones(spark, place):
     wh, land, _, ck = place
     few = files.zone_lookup_frame(zone_lookup_frame(spark, ZONES[:1]))
