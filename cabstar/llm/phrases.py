@@ -111,8 +111,9 @@ def _word_id(lang: str, word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word, xxhash.xxh32_intdigest(lang)) or 1
 
 
-def _pair_ids(ids: np.ndarray) -> np.ndarray:
-    mixed = (ids[:-1] ^ (ids[:-1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + ids[1:]
+def _joined(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases that go on with one more word; a word's own id is its hash."""
+    mixed = (phrases ^ (phrases >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words
     return mixed ^ (mixed >> np.uint64(32))
 
 
@@ -183,8 +184,20 @@ class _Reader:
         self.known.clear()
 
 
-def _pair_counter(words: np.ndarray):
-    """A function that counts the hashes of word pairs in sorted runs."""
+def _pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word with its next, and whether both are frequent words of one piece."""
+    return _joined(ids[:-1], ids[1:]), (ids[:-1] != 0) & (ids[1:] != 0)
+
+
+def _triples(ids: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each three words in a row, and whether both of their pairs are frequent."""
+    hashes, whole = _pairs(ids)
+    whole &= _is_set(pairs, hashes)
+    return _joined(hashes[:-1], ids[2:]), whole[:-1] & whole[1:]
+
+
+def _hash_counter(words: np.ndarray, pairs: np.ndarray | None = None):
+    """A function that counts the hashes of word pairs, or of three words given the frequent pairs, in sorted runs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, held, size = _Reader(words), [], 0
@@ -194,7 +207,8 @@ def _pair_counter(words: np.ndarray):
             return pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(n.astype(np.int64))], ["id", "n"])
 
         for ids in reader.blocks(batches):
-            held.append(_pair_ids(ids)[(ids[:-1] != 0) & (ids[1:] != 0)])
+            hashes, whole = _pairs(ids) if pairs is None else _triples(ids, pairs)
+            held.append(hashes[whole])
             size += len(held[-1])
             if size > 4 * BLOCK:
                 yield run()
@@ -206,22 +220,24 @@ def _pair_counter(words: np.ndarray):
     return count
 
 
-def _phrases(ids: np.ndarray, pairs: np.ndarray, most: int) -> Iterator[tuple[tuple, int]]:
-    """The different phrases of 2 to `most` words whose pairs are all frequent, with their number."""
-    hashes = _pair_ids(ids)
-    joined = (ids[:-1] != 0) & (ids[1:] != 0) & _is_set(pairs, hashes)
-    run = joined
+def _phrases(ids: np.ndarray, pairs: np.ndarray, triples: np.ndarray, most: int) -> Iterator[tuple[tuple, int]]:
+    """The different phrases of 2 to `most` words whose parts of up to three words are all frequent, with their number."""
+    hashes, run = _pairs(ids)
+    run &= _is_set(pairs, hashes)
     for size in range(2, most + 1):
-        if size > 2:
-            run = run[:-1] & joined[size - 2 :]
-            hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + ids[size - 1 :]
+        if size == 3:
+            hashes, run = _triples(ids, pairs)
+            run &= _is_set(triples, hashes)
+            frequent = run
+        elif size > 3:
+            hashes, run = _joined(hashes[:-1], ids[size - 1 :]), run[:-1] & frequent[size - 3 :]
         starts = np.flatnonzero(run)
         _, first, n = np.unique(hashes[starts], return_index=True, return_counts=True)
         starts = starts[first]
         yield from zip(zip(*(ids[starts + i].tolist() for i in range(size)), strict=True), n.tolist(), strict=True)
 
 
-def _phrase_counter(words: np.ndarray, pairs: np.ndarray, most: int, held: int):
+def _phrase_counter(words: np.ndarray, pairs: np.ndarray, triples: np.ndarray, most: int, held: int):
     """A function that counts phrases in a trie of hash tables."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +253,7 @@ def _phrase_counter(words: np.ndarray, pairs: np.ndarray, most: int, held: int):
             yield _rows(rows)
 
         for ids in reader.blocks(batches):
-            for phrase, n in _phrases(ids, pairs, most):
+            for phrase, n in _phrases(ids, pairs, triples, most):
                 trie.add(phrase, n)
                 if trie.size > held:
                     yield from runs(held // 2)
@@ -264,8 +280,14 @@ def phrase_counts(
         texts.mapInArrow(_count_words, COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
     word_bits = _bitmap(words.where(enough).select(F.arrow_udf(_word_ids, LongType())("lang", "phrase").alias("id")))
-    pairs = texts.mapInArrow(_pair_counter(word_bits), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
-    counter = _phrase_counter(word_bits, _bitmap(pairs.where(enough).select("id")), max_words, held)
+
+    def frequent(counter) -> np.ndarray:
+        counts = texts.mapInArrow(counter, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+        return _bitmap(counts.where(enough).select("id"))
+
+    pair_bits = frequent(_hash_counter(word_bits))
+    triple_bits = frequent(_hash_counter(word_bits, pair_bits))
+    counter = _phrase_counter(word_bits, pair_bits, triple_bits, max_words, held)
     phrases = texts.mapInArrow(counter, COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return words.where(enough).unionByName(phrases.where(enough)), totals
 
