@@ -4,25 +4,28 @@ Phrases are counted level by level: words, word pairs, then phrases of three
 words and more. A phrase can only be frequent if its parts are, so each level
 skips what holds an infrequent part. Which parts are frequent reaches the tasks
 as a bitmap of fixed size, whatever the corpus; a bit shared by chance costs a
-few counts and never loses a phrase. Each task counts in hash tables under a
-shallow trie of word ids and hands on whole subtrees as sorted runs when it
-holds too many phrases; the runs are merged by Spark. Word pairs, by far the
-most, are first counted by their hashes alone to find those worth counting.
+few counts and never loses a phrase. Phrases are tuples of word ids until the
+frequent ones are known; only these are spelt out. Pairs and phrases of three
+words, by far the most, are counted by sorting. Longer ones are counted in hash
+tables under a shallow trie of word ids; a task hands on whole subtrees as
+sorted runs when it holds too many phrases. The runs are merged by Spark.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import BinaryType, LongType
 
-from cabstar.llm.common import signed, stored
+from cabstar.llm.common import stored
 
 MAX_WORDS, MIN_COUNT, TOP = 5, 100, 2000
 #: The bitmap of frequent parts takes 8 MB.
@@ -36,6 +39,8 @@ _ENDS = b".,;:!?\n\x0b\x0c\r"
 _MARKED = bytes.maketrans(b"\t" + _ENDS, b" " + b"\n" * len(_ENDS))
 _UNMARKED = bytes.maketrans(b"\t" + _ENDS, b" " * (1 + len(_ENDS)))
 COUNTED = "lang string, phrase string, n bigint"
+#: Phrases as the ids of their words, eight bytes each.
+COUNTED_IDS = "ids binary, n bigint"
 
 
 class PhraseTrie:
@@ -119,14 +124,24 @@ def _joined(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def _word_ids(langs: pa.Array, words: pa.Array) -> pa.Array:
     pairs = zip(langs.to_pylist(), words.cast(pa.binary()).to_pylist(), strict=True)
-    return pa.array([signed(_word_id(lang, word)) for lang, word in pairs], pa.int64())
+    return pa.array([array("Q", [_word_id(lang, word)]).tobytes() for lang, word in pairs], pa.binary())
 
 
-def _bitmap(ids: DataFrame) -> np.ndarray:
-    """A bit for each id; at most 8 MB reach the driver."""
-    place = F.col("id").bitwiseAND(BITS - 1) + 1
-    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+def _hashes(phrases: pa.Array) -> pa.Array:
+    """Hashes of phrases that have equally many words."""
+    held = phrases.to_pylist()
+    words = np.frombuffer(b"".join(held), np.uint64).reshape(len(held), len(held[0]) // 8 if held else 1)
+    hashes = words[:, 0]
+    for i in range(1, words.shape[1]):
+        hashes = _joined(hashes, words[:, i])
+    return pa.array(hashes.astype(np.int64))
+
+
+def _bitmap(phrases: DataFrame) -> np.ndarray:
+    """A bit for the hash of each phrase's `ids`; at most 8 MB reach the driver."""
+    place = F.col("hash").bitwiseAND(BITS - 1) + 1
+    parts = phrases.select(F.arrow_udf(_hashes, LongType())("ids").alias("hash")).groupBy(
+        F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     width = 4096  # bytes of one built-in bitmap
     bits = np.zeros(BITS // 8, np.uint8)
     for row in parts.toLocalIterator():
@@ -142,16 +157,14 @@ def _is_set(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
 class _Words(dict):
     """Ids of one language's words; 0 for infrequent ones, which no frequent phrase holds, and for breaks."""
 
-    def __init__(self, lang: str, bits: np.ndarray, names: dict[int, tuple[str, bytes]]):
+    def __init__(self, lang: str, bits: np.ndarray):
         super().__init__({b"\n": 0})
-        self.lang, self.bits, self.names = lang, bits, names
+        self.lang, self.bits = lang, bits
 
     def __missing__(self, word: bytes) -> int:
         number = _word_id(self.lang, word)
         place = number % BITS
-        if self.bits[place >> 3] >> (place & 7) & 1:
-            self.names[number] = self.lang, word
-        else:
+        if not self.bits[place >> 3] >> (place & 7) & 1:
             number = 0
         self[word] = number
         return number
@@ -161,28 +174,23 @@ class _Reader:
     """Turns a task's texts into blocks of word ids, with 0 between pieces and for infrequent words."""
 
     def __init__(self, bits: np.ndarray):
-        self.bits, self.names, self.known = bits, {}, {}
+        self.bits, self.known = bits, {}
 
     def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         held, size = [np.zeros(1, np.uint64)], 0
         for lang, text in _texts(batches):
             if lang not in self.known:
-                self.known[lang] = _Words(lang, self.bits, self.names)
+                self.known[lang] = _Words(lang, self.bits)
             marked = text.translate(_MARKED).replace(b"\n", b" \n ") + b" \n"
             held.append(np.fromiter(map(self.known[lang].__getitem__, filter(None, marked.split(b" "))), np.uint64))
             size += len(held[-1])
             if size > BLOCK:
                 yield np.concatenate(held)
                 held, size = [np.zeros(1, np.uint64)], 0
+                if sum(map(len, self.known.values())) > HELD_WORDS:
+                    self.known.clear()
         yield np.concatenate(held)
 
-    def is_full(self) -> bool:
-        return sum(map(len, self.known.values())) > HELD_WORDS
-
-    def forget(self) -> None:
-        self.names.clear()
-        self.known.clear()
-
 
 def _pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word with its next, and whether both are frequent words of one piece."""
@@ -196,75 +204,80 @@ def _triples(ids: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return _joined(hashes[:-1], ids[2:]), whole[:-1] & whole[1:]
 
 
-def _hash_counter(words: np.ndarray, pairs: np.ndarray | None = None):
-    """A function that counts the hashes of word pairs, or of three words given the frequent pairs, in sorted runs."""
+def _sorted_run(words: list[np.ndarray]) -> pa.RecordBatch:
+    """The different phrases in order with their number, from one array for each place in the phrase."""
+    order = np.lexsort(words[::-1])
+    phrases = np.stack([ids[order] for ids in words], axis=1)
+    first = np.flatnonzero(np.append(True, (phrases[1:] != phrases[:-1]).any(axis=1))[: len(phrases)])
+    n = np.diff(first, append=len(phrases))
+    ends = np.arange(len(first) + 1, dtype=np.int32) * np.int32(8 * len(words))
+    ids = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(phrases[first])])
+    return pa.RecordBatch.from_arrays([ids, pa.array(n, pa.int64())], ["ids", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, held, size = _Reader(words), [], 0
 
-        def run() -> pa.RecordBatch:
-            ids, n = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(n.astype(np.int64))], ["id", "n"])
+def _short_counter(words: np.ndarray, pairs: np.ndarray | None = None):
+    """A function that counts word pairs, or phrases of three words given the frequent pairs, in sorted runs."""
+    places = range(2 if pairs is None else 3)
 
-        for ids in reader.blocks(batches):
-            hashes, whole = _pairs(ids) if pairs is None else _triples(ids, pairs)
-            held.append(hashes[whole])
-            size += len(held[-1])
-            if size > 4 * BLOCK:
-                yield run()
-                held, size = [], 0
-            if reader.is_full():
-                reader.forget()
-        yield run()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [[np.empty(0, np.uint64)] for _ in places], 0
+        for ids in _Reader(words).blocks(batches):
+            _, whole = _pairs(ids) if pairs is None else _triples(ids, pairs)
+            starts = np.flatnonzero(whole)
+            for i in places:
+                held[i].append(ids[starts + i])
+            size += len(starts)
+            if size > 2 * BLOCK:
+                yield _sorted_run([np.concatenate(h) for h in held])
+                held, size = [[np.empty(0, np.uint64)] for _ in places], 0
+        yield _sorted_run([np.concatenate(h) for h in held])
 
     return count
 
 
-def _phrases(ids: np.ndarray, pairs: np.ndarray, triples: np.ndarray, most: int) -> Iterator[tuple[tuple, int]]:
-    """The different phrases of 2 to `most` words whose parts of up to three words are all frequent, with their number."""
-    hashes, run = _pairs(ids)
-    run &= _is_set(pairs, hashes)
-    for size in range(2, most + 1):
-        if size == 3:
-            hashes, run = _triples(ids, pairs)
-            run &= _is_set(triples, hashes)
-            frequent = run
-        elif size > 3:
-            hashes, run = _joined(hashes[:-1], ids[size - 1 :]), run[:-1] & frequent[size - 3 :]
+def _long_phrases(ids: np.ndarray, pairs: np.ndarray, triples: np.ndarray, most: int) -> Iterator[tuple[tuple, int]]:
+    """The different phrases of 4 to `most` words whose parts of up to three words are all frequent, with their number."""
+    hashes, run = _triples(ids, pairs)
+    run &= _is_set(triples, hashes)
+    frequent = run
+    for size in range(4, most + 1):
+        hashes, run = _joined(hashes[:-1], ids[size - 1 :]), run[:-1] & frequent[size - 3 :]
         starts = np.flatnonzero(run)
         _, first, n = np.unique(hashes[starts], return_index=True, return_counts=True)
         starts = starts[first]
         yield from zip(zip(*(ids[starts + i].tolist() for i in range(size)), strict=True), n.tolist(), strict=True)
 
 
-def _phrase_counter(words: np.ndarray, pairs: np.ndarray, triples: np.ndarray, most: int, held: int):
-    """A function that counts phrases in a trie of hash tables."""
+def _long_counter(words: np.ndarray, pairs: np.ndarray, triples: np.ndarray, most: int, held: int):
+    """A function that counts phrases of four words and more in a trie of hash tables."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, reader = PhraseTrie(), _Reader(words)
+        trie = PhraseTrie()
 
         def runs(keep: int) -> Iterator[pa.RecordBatch]:
-            rows = []
-            for phrase, n in trie.spilled(keep):
-                rows.append((reader.names[phrase[0]][0], b" ".join([reader.names[i][1] for i in phrase]).decode(), n))
-                if len(rows) == 50_000:
-                    yield _rows(rows)
-                    rows = []
-            yield _rows(rows)
-
-        for ids in reader.blocks(batches):
-            for phrase, n in _phrases(ids, pairs, triples, most):
+            spilled = trie.spilled(keep)
+            while rows := list(islice(spilled, 50_000)):
+                ids = pa.array([array("Q", phrase).tobytes() for phrase, _ in rows], pa.binary())
+                yield pa.RecordBatch.from_arrays([ids, pa.array([n for _, n in rows], pa.int64())], ["ids", "n"])
+
+        for ids in _Reader(words).blocks(batches):
+            for phrase, n in _long_phrases(ids, pairs, triples, most):
                 trie.add(phrase, n)
                 if trie.size > held:
                     yield from runs(held // 2)
-            if reader.is_full():
-                yield from runs(0)
-                reader.forget()
         yield from runs(0)
 
     return count
 
 
+def _spelt(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """The phrases' languages and texts in place of the ids of their words."""
+    parts = counts.select("ids", "n", F.explode(F.expr("sequence(1, length(ids), 8)")).alias("place"))
+    named = parts.withColumn("id", F.expr("substring(ids, place, 8)")).join(words.withColumnRenamed("ids", "id"), "id")
+    text = F.array_join(F.array_sort(F.collect_list(F.struct("place", "phrase")))["phrase"], " ")
+    return named.groupBy("ids", "n").agg(F.first("lang").alias("lang"), text.alias("phrase")).select("lang", "phrase", "n")
+
+
 def phrase_counts(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = MAX_WORDS,
     min_count: int = MIN_COUNT, held: int = HELD_PHRASES,
@@ -279,17 +292,20 @@ def phrase_counts(
     words = stored(
         texts.mapInArrow(_count_words, COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
-    word_bits = _bitmap(words.where(enough).select(F.arrow_udf(_word_ids, LongType())("lang", "phrase").alias("id")))
-
-    def frequent(counter) -> np.ndarray:
-        counts = texts.mapInArrow(counter, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
-        return _bitmap(counts.where(enough).select("id"))
-
-    pair_bits = frequent(_hash_counter(word_bits))
-    triple_bits = frequent(_hash_counter(word_bits, pair_bits))
-    counter = _phrase_counter(word_bits, pair_bits, triple_bits, max_words, held)
-    phrases = texts.mapInArrow(counter, COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return words.where(enough).unionByName(phrases.where(enough)), totals
+    words = words.where(enough)
+    known = words.select(F.arrow_udf(_word_ids, BinaryType())("lang", "phrase").alias("ids"), "lang", "phrase")
+    word_bits = _bitmap(known)
+
+    def frequent(counter, name: str) -> DataFrame:
+        counts = texts.mapInArrow(counter, COUNTED_IDS).groupBy("ids").agg(F.sum("n").alias("n"))
+        return stored(counts.where(enough), name)
+
+    pairs = frequent(_short_counter(word_bits), "pairs")
+    pair_bits = _bitmap(pairs)
+    triples = frequent(_short_counter(word_bits, pair_bits), "triples")
+    longer = frequent(_long_counter(word_bits, pair_bits, _bitmap(triples), max_words, held), "longer")
+    phrases = pairs.unionByName(triples).unionByName(longer).where(F.length("ids") <= 8 * max_words)
+    return words.unionByName(_spelt(phrases, known)), totals
 
 
 #: floor(1000 * n * words / (l * r)) without rounding, for counts up to 10^15

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cabstar.llm import phrases
@@ -58,6 +60,18 @@ def test_no_rows_and_invalid_bytes(spark):
     assert [(r.phrase, r.n) for r in phrases.collocations(broken, min_count=3).collect()] == [("a� b c", 3)]
 
 
+def test_phrases_of_each_length_are_counted_once():
+    every = np.full(phrases.BITS // 8, 255, np.uint8)
+    texts = pa.record_batch({"lang": ["en"] * 3, "text": [b"a b c d e"] * 3})
+
+    def lengths(counter):
+        return sorted(len(ids) // 8 for run in counter(iter([texts])) for ids in run["ids"].to_pylist())
+
+    assert lengths(phrases._short_counter(every)) == [2] * 4
+    assert lengths(phrases._short_counter(every, every)) == [3] * 3
+    assert lengths(phrases._long_counter(every, every, every, 5, 100)) == [4, 4, 5]
+
+
 def test_trie_counts_when_tables_burst_and_spill():
     dice = random.Random(3)
     trie, seen, spilled = phrases.PhraseTrie(burst=4), Counter(), Counter()
