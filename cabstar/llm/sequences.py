@@ -16,7 +16,8 @@ import sys
 import uuid
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import contextmanager
+from functools import lru_cache, reduce
 from hashlib import sha256
 
 import numpy as np
@@ -24,7 +25,7 @@ import pyarrow as pa
 import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -33,6 +34,8 @@ from cabstar.plans.workspace import new_run_folder
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
+#: Jobs that write the shards one after another; only the sequences of one are on disk as shuffle files.
+TURNS = 2
 #: Where documents end, and what fills up the last sequence of a task; free in the 50,256-rank vocabularies.
 END = 50256
 KEY = 42
@@ -139,6 +142,28 @@ def packed_sequences(docs: DataFrame, ranks: bytes, id_col: str, text_col: str,
     return rows.mapInArrow(pack, "part int, place bigint, doc_ids array<bigint>, tokens binary")
 
 
+def placed_sequences(
+    docs: DataFrame, tokenizer_file: str | None, id_col: str, text_col: str, length: int, per_shard: int, key: int
+) -> tuple[DataFrame, int]:
+    """(slot, shard, doc_ids, tokens) of all sequences as they were packed, and the number of shards."""
+    with open(tokenizer_file or tokenizer_path(), "rb") as file:
+        ranks = file.read()
+    packs = stored(packed_sequences(docs, ranks, id_col, text_col, length), "sequences")
+    parts = packs.groupBy("part").agg(F.count("*").alias("n"))
+    count = parts.agg(F.sum("n")).first()[0] or 0
+    offsets = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("offset"))
+    slot = F.arrow_udf(lambda index: pa.array(shuffled(index.to_numpy(zero_copy_only=False), count, key)), LongType())
+    # one row for each packing task; without the hint all sequences may be shuffled for this join as well
+    placed = packs.join(F.broadcast(offsets), "part").select(slot(F.col("offset") + F.col("place")).alias("slot"), "doc_ids", "tokens")
+    shard = F.floor(F.col("slot") / per_shard).cast("int")
+    return placed.select("slot", shard.alias("shard"), "doc_ids", "tokens"), -(-count // per_shard)
+
+
+def by_shard(placed: DataFrame, shards: int) -> DataFrame:
+    """Sequences of so many successive shards, one partition for each shard, sorted by slot."""
+    return placed.repartitionById(max(1, shards), "shard").sortWithinPartitions("slot")
+
+
 def in_training_order(
     docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
     length: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES, key: int = KEY,
@@ -151,20 +176,7 @@ def in_training_order(
     with END; NULL and empty texts are only that. Repeated rows are packed
     again. tokenizer_file: a rank file the driver can read. No rows in, no rows out.
     """
-    with open(tokenizer_file or tokenizer_path(), "rb") as file:
-        ranks = file.read()
-    packs = stored(packed_sequences(docs, ranks, id_col, text_col, length), "sequences")
-    parts = packs.groupBy("part").agg(F.count("*").alias("n"))
-    count = parts.agg(F.sum("n")).first()[0] or 0
-    offsets = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("offset"))
-    slot = F.arrow_udf(lambda index: pa.array(shuffled(index.to_numpy(zero_copy_only=False), count, key)), LongType())
-    # one row for each packing task; without the hint all sequences may be shuffled for this join as well
-    placed = packs.join(F.broadcast(offsets), "part").select(slot(F.col("offset") + F.col("place")).alias("slot"), "doc_ids", "tokens")
-    shard = F.floor(F.col("slot") / per_shard).cast("int")
-    return (
-        placed.select("slot", shard.alias("shard"), "doc_ids", "tokens")
-        .repartitionById(max(1, -(-count // per_shard)), "shard").sortWithinPartitions("slot")
-    )
+    return by_shard(*placed_sequences(docs, tokenizer_file, id_col, text_col, length, per_shard, key))
 
 
 def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
@@ -217,6 +229,21 @@ def read_from(folder: str, slot: int, length: int = SEQUENCE_TOKENS, per_shard:
             return
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark removes a query's shuffle files when the query ends, not when its plan is collected as garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def in_shards(
     docs: DataFrame, folder: str | None = None, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
     length: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES, key: int = KEY,
@@ -228,8 +255,14 @@ def in_shards(
     columns and partitions of `in_training_order`, and the path of the file.
     """
     folder = folder or new_run_folder(docs.sparkSession, "shards")
-    ordered = in_training_order(docs, tokenizer_file, id_col, text_col, length, per_shard, key)
-    files = stored(write_shards(ordered, folder), "shard-list")
+    placed, shards = placed_sequences(docs, tokenizer_file, id_col, text_col, length, per_shard, key)
+    step = max(1, -(-shards // TURNS))
+    lists = []
+    with shuffles_removed(docs.sparkSession):
+        for first in range(0, max(1, shards), step):
+            turn = placed.where(F.col("shard").between(first, first + step - 1))
+            lists.append(stored(write_shards(by_shard(turn, min(step, shards - first)), folder), "shard-list"))
+    files = reduce(DataFrame.union, lists)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -227,3 +229,25 @@ def test_shards_are_written_before_their_rows_are_read(spark, scratch_dir):
     assert len(written) > 32 and [bytes(r.tokens) for r in got] == written
     assert {r.slot: (r.doc_ids, bytes(r.tokens)) for r in got} == plain
     assert sequences.in_shards(docs.limit(0)).count() == 0
+
+
+def test_shards_are_written_without_all_sequences_in_the_shuffle(spark, scratch_dir, monkeypatch):
+    rng = random.Random(9)
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 900)), "", None) for i in range(400)], SCHEMA)
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    write, moved = sequences.write_shards, []
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    def counted(ordered, folder):
+        moved.append(ordered.count())
+        return write(ordered, folder)
+
+    monkeypatch.setattr(sequences, "write_shards", counted)
+    before = shuffle_files()
+    rows = sequences.in_shards(docs, f"file://{scratch_dir}/shards", length=256, per_shard=64)
+    time.sleep(2)  # the files are removed in the background
+    left = sum(file.stat().st_size for file in shuffle_files() - before)
+    assert sum(moved) == rows.count() and max(moved) <= sum(moved) / 2 + 64
+    assert left < sum(moved) * 256 * 2 / 10
